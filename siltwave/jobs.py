@@ -1,0 +1,206 @@
+"""Named queries over a folder of source tables.
+
+Every function takes a SparkSession and the folder holding the tables as
+'<name>.parquet', and returns a DataFrame.  Jobs that publish or stream
+write into fresh folders under the session's checkpoint directory and
+return what they wrote, read back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from siltwave.config import Settings
+from siltwave.functions.numeric import round_half_even
+from siltwave.functions.paths import document_path
+from siltwave.functions.timefmt import (hour_bucket, interval_label, iso_timestamp, shift_timestamp)
+from siltwave.operators import fill, readings, rollups, wide
+from siltwave.operators.documents import hourly_documents as _hourly_documents
+from siltwave.operators.documents import live_documents as _live_documents
+from siltwave.operators.documents import serialize_documents as _serialize_documents
+from siltwave.plans import cleaning
+from siltwave.sources.tables import SourceTables, read_parquet_table
+
+DEVICE = Settings()
+GLOBAL = Settings(scope="global")
+ALL_DEVICES = Settings(devices=None)
+SINCE = "2025-04-15 00:00:00"
+CELL_KEYS = ["devicename", "deviceid", "devicetimestamp", "hourly_interval"]
+
+
+def _tables(spark: SparkSession, folder: str) -> SourceTables:
+    return SourceTables.from_parquet(spark, folder)
+
+
+# --- time, number and path functions -------------------------------------
+
+def shift_timestamp_query(spark, folder):
+    dd = read_parquet_table(spark, folder, "devicedata")
+    return dd.select("dataid", shift_timestamp("devicetimestamp").alias("shifted"))
+
+
+def hour_bucket_query(spark, folder):
+    dd = read_parquet_table(spark, folder, "devicedata")
+    return dd.select("dataid", hour_bucket(shift_timestamp("devicetimestamp")).alias("hourly_interval"))
+
+
+def interval_label_query(spark, folder):
+    dd = read_parquet_table(spark, folder, "devicedata").where(F.col("devicetimestamp").isNotNull())
+    hours = dd.select(hour_bucket(shift_timestamp("devicetimestamp")).alias("hourly_interval")).distinct()
+    return hours.select("hourly_interval", interval_label("hourly_interval").alias("label"))
+
+
+def iso_timestamp_query(spark, folder):
+    dd = read_parquet_table(spark, folder, "devicedata")
+    return dd.select("dataid", iso_timestamp(shift_timestamp("devicetimestamp")).alias("iso"))
+
+
+def round_values_query(spark, folder):
+    sd = read_parquet_table(spark, folder, "sensordata").select("readingid", "value").distinct()
+    return sd.select("readingid", "value", round_half_even("value", 1).alias("rounded"))
+
+
+def document_path_query(spark, folder):
+    dev = read_parquet_table(spark, folder, "devices")
+    return dev.select("deviceid", document_path("devicename", kind="live").alias("live_path"),
+                      document_path("devicename", kind="hourly_prefix").alias("hourly_prefix"))
+
+
+# --- joins and row filters -------------------------------------------------
+
+def project_readings(spark, folder):
+    return readings.project_readings(_tables(spark, folder))
+
+
+def device_filter(spark, folder):
+    return readings.device_filter(readings.project_readings(_tables(spark, folder)))
+
+
+def since_filter(spark, folder):
+    return readings.since_filter(readings.project_readings(_tables(spark, folder)), SINCE)
+
+
+def drop_incomplete(spark, folder):
+    return readings.drop_incomplete(readings.project_readings(_tables(spark, folder)))
+
+
+def range_mask(spark, folder):
+    df = readings.range_mask(readings.drop_incomplete(readings.project_readings(_tables(spark, folder))))
+    return df.select("readingid", "deviceid", "sensordescription", "value", "masked")
+
+
+def join_sensors(spark, folder):
+    t = _tables(spark, folder)
+    return readings.join_sensors(t.sensordata, t.sensors)
+
+
+def join_devicedata(spark, folder):
+    t = _tables(spark, folder)
+    return readings.join_devicedata(t.sensordata, t.devicedata)
+
+
+def join_devices(spark, folder):
+    t = _tables(spark, folder)
+    return readings.join_devices(t.devicedata, t.devices)
+
+
+def distinct_rows(spark, folder):
+    return readings.distinct_rows(read_parquet_table(spark, folder, "sensordata"))
+
+
+def rejected_readings(spark, folder):
+    return readings.rejected_readings(_tables(spark, folder))
+
+
+# --- pivot, fills and repair ----------------------------------------------
+
+def pivot_first(spark, folder):
+    return wide.pivot_first(readings.usable_readings(_tables(spark, folder), DEVICE))
+
+
+def sensor_columns(spark, folder):
+    return wide.sensor_columns(readings.usable_readings(_tables(spark, folder), DEVICE), DEVICE.rules)
+
+
+def _frame(spark, folder, settings):
+    return wide.wide_readings(_tables(spark, folder), settings)
+
+
+def backward_fill(spark, folder, settings=DEVICE):
+    return fill.backward_fill(_frame(spark, folder, settings)).cells("b", CELL_KEYS)
+
+
+def backward_fill_global(spark, folder):
+    return backward_fill(spark, folder, GLOBAL)
+
+
+def forward_fill(spark, folder, settings=DEVICE):
+    return fill.forward_fill(_frame(spark, folder, settings)).cells("f", CELL_KEYS)
+
+
+def forward_fill_global(spark, folder):
+    return forward_fill(spark, folder, GLOBAL)
+
+
+def apply_range_rules(spark, folder, settings=DEVICE):
+    return cleaning.repaired(_tables(spark, folder), settings).cells("r", CELL_KEYS)
+
+
+def apply_range_rules_global(spark, folder):
+    return apply_range_rules(spark, folder, GLOBAL)
+
+
+def range_repair(spark, folder):
+    frame = _frame(spark, folder, DEVICE)
+    ph = [i for i, n in enumerate(frame.names) if n == "Soil - PH"]
+    rep = fill.apply_range_rules(frame, indices=set(ph))
+    cells = rep.cells("r", ["devicename", "deviceid", "devicetimestamp"], indices=ph)
+    return cells.select("devicename", "deviceid", "devicetimestamp", "value")
+
+
+def null_default(spark, folder):
+    frame = fill.null_default(_frame(spark, folder, DEVICE))
+    return frame.cells("z", CELL_KEYS, indices=[i for i, _, _ in frame.ruled()])
+
+
+# --- rollups and documents --------------------------------------------------
+
+def hourly_means(spark, folder, settings=DEVICE):
+    return cleaning.hourly_means(_tables(spark, folder), settings)
+
+
+def hourly_means_global(spark, folder):
+    return hourly_means(spark, folder, GLOBAL)
+
+
+def hourly_means_all_devices(spark, folder):
+    return hourly_means(spark, folder, ALL_DEVICES)
+
+
+def daily_means(spark, folder):
+    return rollups.daily_means(cleaning.repaired(_tables(spark, folder), DEVICE))
+
+
+def live_state(spark, folder, settings=DEVICE):
+    return cleaning.live_state(_tables(spark, folder), settings)
+
+
+def live_state_global(spark, folder):
+    return live_state(spark, folder, GLOBAL)
+
+
+def hourly_documents(spark, folder):
+    return _hourly_documents(hourly_means(spark, folder))
+
+
+def live_documents(spark, folder):
+    return _live_documents(live_state(spark, folder))
+
+
+def serialize_documents(spark, folder, settings=DEVICE):
+    return cleaning.documents(_tables(spark, folder), settings)
+
+
+def last_writer_wins(spark, folder):
+    return rollups.name_winners(readings.drop_incomplete(readings.project_readings(_tables(spark, folder))))
