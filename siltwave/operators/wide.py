@@ -90,11 +90,10 @@ class SensorFrame:
 def restrict_to_present(df: DataFrame, present: DataFrame, bound: int) -> DataFrame:
     """Keep cells of descriptions that have usable readings.
 
-    present holds at most `bound` rows (the catalogue size, known on the
-    driver), so it is broadcast only under that proven bound.
+    present holds at most `bound` rows (the catalogue size, collected and
+    checked on the driver), so broadcasting it is safe.
     """
-    side = F.broadcast(present) if bound <= 100000 else present
-    return df.join(side, "sensordescription", "left_semi")
+    return df.join(F.broadcast(present), "sensordescription", "left_semi")
 
 
 def chunk_column(settings: Settings):
@@ -103,13 +102,16 @@ def chunk_column(settings: Settings):
     return time_bucket("devicetimestamp", settings.chunk)
 
 
-def to_wide(usable: DataFrame, names: tuple[str, ...], settings: Settings) -> SensorFrame:
+def to_wide(usable: DataFrame, names: tuple[str, ...], settings: Settings,
+            columns_from: DataFrame | None = None) -> SensorFrame:
     """Pivot usable long readings to wide rows, partitioned by (deviceid, chunk).
 
     A cell keeps the value of its smallest readingid; messages with the same
     device and time merge, and sensor ids sharing a description share a cell.
     The single hash exchange on (deviceid, chunk) is reused by the fills and
-    by the hourly rollup.
+    by the hourly rollup.  columns_from, when given, is a larger set of usable
+    readings that decides which sensor columns exist (a recomputation of some
+    devices keeps the columns of all of them).
     """
     chunk = "hourly_interval" if settings.chunk is None else CHUNK
     df = usable
@@ -121,15 +123,31 @@ def to_wide(usable: DataFrame, names: tuple[str, ...], settings: Settings) -> Se
             for i, n in enumerate(names)]
     group = KEYS if chunk == "hourly_interval" else KEYS + [CHUNK]
     wide = df.groupBy(*group).agg(*aggs)
-    present = usable.select("sensordescription").distinct()
+    if columns_from is not None:
+        present = columns_from.select("sensordescription").distinct()
+    else:
+        present = present_descriptions(wide, names)
     return SensorFrame(wide, names, present, chunk, settings)
 
 
-def wide_readings(tables, settings: Settings = Settings(), since=None, usable: DataFrame | None = None) -> SensorFrame:
+def present_descriptions(wide: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Descriptions whose column holds at least one value, from one global aggregate of the wide rows.
+
+    Every task reduces its rows to one flag per column before the final
+    aggregate, and the result has at most len(names) rows.
+    """
+    flags = wide.agg(*[F.max(F.col(f"_v{i}").isNotNull()).alias(f"_h{i}") for i in range(len(names))])
+    entries = [F.struct(F.lit(n).alias("sensordescription"), F.col(f"_h{i}").alias("_has"))
+               for i, n in enumerate(names)]
+    return flags.select(F.inline(F.array(*entries))).where("_has").select("sensordescription")
+
+
+def wide_readings(tables, settings: Settings = Settings(), since=None, usable: DataFrame | None = None,
+                  columns_from: DataFrame | None = None) -> SensorFrame:
     """Wide rows of the usable readings of the selected devices."""
     from siltwave.operators.readings import usable_readings
 
     names = catalogue_descriptions(tables.sensors, settings.max_sensors)
     if usable is None:
         usable = usable_readings(tables, settings, since)
-    return to_wide(usable, names, settings)
+    return to_wide(usable, names, settings, columns_from)

@@ -16,22 +16,28 @@ from siltwave.sources.tables import SourceTables
 
 
 def repaired(tables: SourceTables, settings: Settings = Settings(), since=None,
-             usable: DataFrame | None = None) -> SensorFrame:
-    """Wide rows after the backward fill (`_b*`) and range repair (`_r*`)."""
-    return fill.apply_range_rules(wide_readings(tables, settings, since, usable))
+             usable: DataFrame | None = None, columns_from: DataFrame | None = None) -> SensorFrame:
+    """Wide rows after the backward fill (`_b*`) and range repair (`_r*`).
+
+    usable replaces the readings to clean (for instance some devices only);
+    columns_from then names the readings whose descriptions decide the columns.
+    """
+    return fill.apply_range_rules(wide_readings(tables, settings, since, usable, columns_from))
 
 
 def hourly_means(tables: SourceTables, settings: Settings = Settings(), usable: DataFrame | None = None) -> DataFrame:
     return rollups.hourly_means(repaired(tables, settings, usable=usable))
 
 
-def live_state(tables: SourceTables, settings: Settings = Settings(), usable: DataFrame | None = None) -> DataFrame:
-    return rollups.live_state(repaired(tables, settings, usable=usable))
+def live_state(tables: SourceTables, settings: Settings = Settings(), usable: DataFrame | None = None,
+               columns_from: DataFrame | None = None) -> DataFrame:
+    return rollups.live_state(repaired(tables, settings, usable=usable, columns_from=columns_from))
 
 
-def documents(tables: SourceTables, settings: Settings = Settings(), usable: DataFrame | None = None) -> DataFrame:
+def documents(tables: SourceTables, settings: Settings = Settings(), usable: DataFrame | None = None,
+              columns_from: DataFrame | None = None) -> DataFrame:
     """(path, body) of every hourly and live document the tables produce."""
-    frame = repaired(tables, settings, usable=usable)
+    frame = repaired(tables, settings, usable=usable, columns_from=columns_from)
     hourly = hourly_documents(rollups.hourly_means(frame))
     live = live_documents(rollups.live_state(frame))
     return serialize_documents(hourly, live, settings.root, settings.digits)
