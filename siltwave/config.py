@@ -37,8 +37,10 @@ class Settings:
         device boundaries.
     chunk: width of the contiguous time slices the fills work in, as a Spark
         interval string; None uses the hour bucket, which lets the hourly
-        rollup reuse the fills' partitioning.  A smaller slice spreads a very
-        busy device over more tasks.
+        rollup reuse the fills' partitioning, and cuts only the hours of
+        devices busier than max_chunk_rows into equal sub-hour slices.
+    max_chunk_rows: messages a device may send in one hour before its hours
+        are split into smaller slices (None never splits).
     default: value a ruled cell takes when no earlier valid value exists.
     digits: decimals kept when documents are serialised.
     max_sensors: upper bound on distinct sensor descriptions a run accepts.
@@ -53,6 +55,7 @@ class Settings:
     root: str = ROOT
     digits: int = 1
     max_sensors: int = 10000
+    max_chunk_rows: int | None = 1_000_000
     extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self):

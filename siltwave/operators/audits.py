@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltwave.functions.timefmt import day_bucket, hour_bucket, hours, micros, shift_timestamp
+from siltwave.operators.scan import ordered_scan
 from siltwave.operators.wide import SensorFrame
 
 UNB = Window.unboundedPreceding
@@ -207,15 +208,15 @@ def series_order(frame: SensorFrame) -> DataFrame:
 
     Positions are offsets plus a row number inside each chunk: chunk sizes
     are summed over earlier chunks of the device, and device totals over
-    earlier devices, so only small summaries are ordered as a whole.
+    earlier devices by a distributed ordered scan.
     """
     df = frame.df.select("devicename", "deviceid", "devicetimestamp", frame.chunk)
     per_chunk = df.groupBy("devicename", "deviceid", frame.chunk).agg(F.count(F.lit(1)).alias("_n"))
     in_device = Window.partitionBy("deviceid").orderBy(frame.chunk).rowsBetween(UNB, -1)
     per_chunk = per_chunk.withColumn("_co", F.coalesce(F.sum("_n").over(in_device), F.lit(0)))
     per_device = per_chunk.groupBy("devicename", "deviceid").agg(F.sum("_n").alias("_dn"))
-    across = Window.orderBy("devicename", "deviceid").rowsBetween(UNB, -1)
-    per_device = per_device.select("deviceid", F.coalesce(F.sum("_dn").over(across), F.lit(0)).alias("_do"))
+    per_device = ordered_scan(per_device, ["devicename", "deviceid"], [("_do", "_dn", "sum_before")]).select(
+        "deviceid", "_do")
     offsets = per_chunk.join(per_device, "deviceid").select("deviceid", frame.chunk, (F.col("_co") + F.col("_do"))
                                                              .alias("_off"))
     inside = Window.partitionBy("deviceid", frame.chunk).orderBy("devicetimestamp")

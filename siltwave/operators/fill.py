@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siltwave.operators.scan import ordered_scan
 from siltwave.operators.wide import SensorFrame
 
 UNB = Window.unboundedPreceding
@@ -57,9 +58,9 @@ def _global_level(summary: DataFrame, frame: SensorFrame, specs) -> DataFrame:
 
     specs: (output, source, direction).  Each device is reduced to the first
     (for 'later') or last (for 'earlier') non-null source over its chunks;
-    one window over these per-device rows, ordered by name and id, gives the
-    value carried in from the neighbouring devices; it fills the carry of
-    chunks that had none inside their own device.
+    an ordered scan over these per-device rows, distributed by name ranges,
+    gives the value carried in from the neighbouring devices; it fills the
+    carry of chunks that had none inside their own device.
     """
     chunk = frame.chunk
     aggs = []
@@ -67,12 +68,10 @@ def _global_level(summary: DataFrame, frame: SensorFrame, specs) -> DataFrame:
         t = F.when(F.col(src).isNotNull(), F.col(chunk))
         aggs.append((F.min_by(src, t) if d == "later" else F.max_by(src, t)).alias(f"_dev_{out}"))
     devices = summary.groupBy("devicename", "deviceid").agg(*aggs)
-    later = Window.orderBy(F.col("devicename").desc(), F.col("deviceid").desc()).rowsBetween(UNB, -1)
-    earlier = Window.orderBy(F.col("devicename").asc(), F.col("deviceid").asc()).rowsBetween(UNB, -1)
-    across = devices.select(
-        "deviceid",
-        *[F.last(f"_dev_{out}", ignorenulls=True).over(later if d == "later" else earlier).alias(f"_x_{out}")
-          for out, _, d in specs])
+    scan_specs = [(f"_x_{out}", f"_dev_{out}", "first_after" if d == "later" else "last_before")
+                  for out, _, d in specs]
+    across = ordered_scan(devices, ["devicename", "deviceid"], scan_specs).select(
+        "deviceid", *[s[0] for s in scan_specs])
     joined = summary.join(across, "deviceid", "left")
     return joined.select(
         *[c for c in summary.columns if c not in {out for out, _, _ in specs}],

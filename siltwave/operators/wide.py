@@ -96,14 +96,50 @@ def restrict_to_present(df: DataFrame, present: DataFrame, bound: int) -> DataFr
     return df.join(F.broadcast(present), "sensordescription", "left_semi")
 
 
-def chunk_column(settings: Settings):
-    if settings.chunk is None:
+def busy_devices(devicedata: DataFrame, settings: Settings) -> dict[int, int]:
+    """Devices whose busiest shifted hour holds more than max_chunk_rows messages, with a split factor.
+
+    The factor k divides 3600, so an hour cuts into k equal slices of at most
+    about max_chunk_rows messages.  At most (messages / max_chunk_rows)
+    devices qualify, so the result is small by construction.
+    """
+    from siltwave.functions.timefmt import hour_bucket, shift_timestamp
+
+    limit = settings.max_chunk_rows
+    if limit is None:
+        return {}
+    dd = devicedata.where(F.col("deviceid").isNotNull() & F.col("devicetimestamp").isNotNull())
+    if settings.devices is not None:
+        dd = dd.where(F.col("deviceid").isin(list(settings.devices)))
+    per_hour = dd.groupBy("deviceid", hour_bucket(shift_timestamp("devicetimestamp", settings.shift_hours))
+                          .alias("h")).agg(F.count(F.lit(1)).alias("n"))
+    rows = (per_hour.groupBy("deviceid").agg(F.max("n").alias("n")).where(F.col("n") > F.lit(int(limit)))
+                    .collect())
+    divisors = [d for d in range(1, 3601) if 3600 % d == 0]
+    out = {}
+    for r in rows:
+        need = -(-int(r["n"]) // int(limit))
+        out[int(r["deviceid"])] = next((d for d in divisors if d >= need), 3600)
+    return out
+
+
+def chunk_column(settings: Settings, busy: dict[int, int] | None = None):
+    """Start of each row's chunk: its hour, a slice of it for busy devices, or a fixed-width window."""
+    if settings.chunk is not None:
+        return time_bucket("devicetimestamp", settings.chunk)
+    if not busy:
         return F.col("hourly_interval")
-    return time_bucket("devicetimestamp", settings.chunk)
+    k = F.lit(1)
+    for dev, factor in sorted(busy.items()):
+        k = F.when(F.col("deviceid") == F.lit(dev), F.lit(factor)).otherwise(k)
+    secs = F.minute("devicetimestamp") * 60 + F.second("devicetimestamp")
+    width = F.lit(3600) / k
+    start = F.floor(secs / width) * width
+    return F.col("hourly_interval") + F.make_dt_interval(secs=start.cast("decimal(18,6)"))
 
 
 def to_wide(usable: DataFrame, names: tuple[str, ...], settings: Settings,
-            columns_from: DataFrame | None = None) -> SensorFrame:
+            columns_from: DataFrame | None = None, busy: dict[int, int] | None = None) -> SensorFrame:
     """Pivot usable long readings to wide rows, partitioned by (deviceid, chunk).
 
     A cell keeps the value of its smallest readingid; messages with the same
@@ -111,12 +147,13 @@ def to_wide(usable: DataFrame, names: tuple[str, ...], settings: Settings,
     The single hash exchange on (deviceid, chunk) is reused by the fills and
     by the hourly rollup.  columns_from, when given, is a larger set of usable
     readings that decides which sensor columns exist (a recomputation of some
-    devices keeps the columns of all of them).
+    devices keeps the columns of all of them).  busy maps devices whose
+    hours are split to their number of slices per hour.
     """
-    chunk = "hourly_interval" if settings.chunk is None else CHUNK
+    chunk = "hourly_interval" if settings.chunk is None and not busy else CHUNK
     df = usable
-    if settings.chunk is not None:
-        df = df.withColumn(CHUNK, chunk_column(settings))
+    if chunk == CHUNK:
+        df = df.withColumn(CHUNK, chunk_column(settings, busy))
     df = df.repartition("deviceid", chunk)
     desc = F.col("sensordescription")
     aggs = [F.min_by("value", F.when(desc == F.lit(n), F.col("readingid"))).alias(f"_v{i}")
@@ -150,4 +187,5 @@ def wide_readings(tables, settings: Settings = Settings(), since=None, usable: D
     names = catalogue_descriptions(tables.sensors, settings.max_sensors)
     if usable is None:
         usable = usable_readings(tables, settings, since)
-    return to_wide(usable, names, settings, columns_from)
+    busy = busy_devices(tables.devicedata, settings) if settings.chunk is None else {}
+    return to_wide(usable, names, settings, columns_from, busy)

@@ -27,6 +27,17 @@ def test_chunk_width_does_not_change_results(spark, small, scope, chunk):
     assert canon(other, COLS) == canon(base, COLS)
 
 
+@pytest.mark.parametrize("scope", ["device", "global"])
+def test_splitting_busy_hours_does_not_change_results(spark, small, scope):
+    from siltwave.operators.wide import busy_devices
+
+    split = Settings(scope=scope, max_chunk_rows=1)
+    assert busy_devices(small.devicedata, split)
+    base = cleaning.hourly_means(small, Settings(scope=scope, max_chunk_rows=None)).toPandas()
+    other = cleaning.hourly_means(small, split).toPandas()
+    assert canon(other, COLS) == canon(base, COLS)
+
+
 def test_partition_count_does_not_change_results(spark, small):
     base = canon(cleaning.hourly_means(small).toPandas(), COLS)
     old = spark.conf.get("spark.sql.shuffle.partitions")
@@ -100,3 +111,24 @@ def test_daily_catchup_equals_a_run_per_day(spark, scratch):
     want = {r.path: r.body for r in looped.read().collect()}
     assert got == want
     assert any("Tank-B" in p for p in got)
+
+
+def test_ordered_scan_equals_single_windows(spark):
+    import random
+
+    from pyspark.sql import Window
+    from siltwave.operators.scan import ordered_scan
+
+    rng = random.Random(5)
+    rows = [(f"n{rng.randint(0, 30):02d}", i, rng.choice([None, None, rng.uniform(0, 9)]), rng.randint(0, 4))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "name string, id bigint, x double, k bigint")
+    got = ordered_scan(df, ["name", "id"], [("a", "x", "last_before"), ("b", "x", "first_after"),
+                                            ("c", "k", "sum_before")], ranges=7)
+    unb = Window.unboundedPreceding
+    before = Window.orderBy("name", "id").rowsBetween(unb, -1)
+    after = Window.orderBy(F.col("name").desc(), F.col("id").desc()).rowsBetween(unb, -1)
+    want = df.select("*", F.last("x", True).over(before).alias("a"), F.last("x", True).over(after).alias("b"),
+                     F.coalesce(F.sum("k").over(before), F.lit(0)).alias("c"))
+    cols = ["name", "id", "x", "k", "a", "b", "c"]
+    assert canon(got.toPandas(), cols) == canon(want.toPandas(), cols)
