@@ -236,3 +236,52 @@ def stale_documents(published: DataFrame, devices: DataFrame, root: str = "Tanks
                       .where("_c").select("path", "devicename"))
     names = devices.where(F.col("devicename").isNotNull()).select("devicename")
     return cands.join(names, "devicename", "left_anti").select("path", "devicename")
+
+
+def sensor_coverage(frame: SensorFrame) -> DataFrame:
+    """Per device, sensor and shifted day: the device's wide rows and how many carry a reading of the sensor.
+
+    Only sensors the device reported at least once are listed, so a probe
+    that stops reporting shows as a falling share rather than vanishing.
+    """
+    n = len(frame.names)
+    per_day = (frame.df.withColumn("day", day_bucket("devicetimestamp"))
+                       .groupBy("devicename", "deviceid", "day")
+                       .agg(F.count(F.lit(1)).alias("rows"), *[F.count(frame.col(i, "v")).alias(f"_g{i}")
+                                                               for i in range(n)]))
+    entries = [F.struct(F.lit(frame.names[i]).alias("sensordescription"), F.col(f"_g{i}").alias("with_reading"))
+               for i in range(n)]
+    cells = per_day.select("devicename", "deviceid", "day", "rows", F.inline(F.array(*entries)))
+    total = F.sum("with_reading").over(Window.partitionBy("deviceid", "sensordescription"))
+    return (cells.withColumn("_t", total).where(F.col("_t") > 0)
+                 .select("devicename", "deviceid", "day", "sensordescription", "rows", "with_reading",
+                         (F.col("with_reading") / F.col("rows")).alias("share")))
+
+
+def delivery_delay(devicedata: DataFrame, shift_hours: int = 8, accuracy: int = 10000) -> DataFrame:
+    """Per device and shifted day: messages, approximate median and exact maximum delivery delay in seconds."""
+    df = (devicedata.where(F.col("deviceid").isNotNull() & F.col("devicetimestamp").isNotNull())
+                    .select("deviceid", day_bucket(shift_timestamp("devicetimestamp", shift_hours)).alias("day"),
+                            ((micros("receivedat") - micros("devicetimestamp")) / F.lit(1e6)).alias("_d")))
+    return (df.groupBy("deviceid", "day")
+              .agg(F.count(F.lit(1)).alias("messages"), F.percentile_approx("_d", 0.5, accuracy).alias("p50_delay_s"),
+                   F.max("_d").alias("max_delay_s")))
+
+
+def publish_lag(usable: DataFrame, published: DataFrame, root: str = "Tanks") -> DataFrame:
+    """Per device name with readings: its latest hour with readings, its latest published hour, and the gap in hours.
+
+    Published hours come from parseable labels of documents at
+    root/{name}/HourlyData/{label}; names without any give a null lag.
+    """
+    from siltwave.functions.timefmt import parse_label
+
+    name = F.regexp_extract("path", rf"(?s)^{root}/(.*)/HourlyData/[^/]*$", 1)
+    label = F.regexp_extract("path", rf"(?s)^{root}/.*/HourlyData/([^/]*)$", 1)
+    pub = (published.where(F.col("body").isNotNull() & F.col("path").rlike(rf"(?s)^{root}/.*/HourlyData/[^/]*$"))
+                    .select(name.alias("devicename"), parse_label(label).alias("_h"))
+                    .groupBy("devicename").agg(F.max("_h").alias("last_published_hour")))
+    seen = (usable.groupBy("devicename").agg(F.max("hourly_interval").alias("last_reading_hour")))
+    gap = F.timestamp_diff("HOUR", F.col("last_published_hour"), F.col("last_reading_hour"))
+    return (seen.join(pub, "devicename", "left")
+                .select("devicename", "last_reading_hour", "last_published_hour", gap.alias("lag_hours")))

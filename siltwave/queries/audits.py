@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from siltwave.config import RANGE_RULES
 from siltwave.operators import audits, readings
-from siltwave.queries.sql_parts import COMPLETE_CTE, LONG_READINGS_CTE, RULES_CTE
+from siltwave.queries.sql_parts import COMPLETE_CTE, LONG_READINGS_CTE, RULES_CTE, usable_ctes
 from siltwave.sources.tables import SourceTables, read_parquet_table
 
 
@@ -139,3 +139,48 @@ WITH c AS (
   WHERE regexp_matches(path, '^Tanks/(.*)/LiveData$', 's') OR regexp_matches(path, '^Tanks/(.*)/HourlyData/.*$', 's'))
 SELECT path, devicename FROM c
 WHERE devicename NOT IN (SELECT devicename FROM devices WHERE devicename IS NOT NULL)"""
+
+
+def sensor_coverage(spark, folder):
+    """Per device, sensor and shifted day, the share of the device's rows carrying that sensor (all devices)."""
+    from siltwave.config import Settings
+    from siltwave.operators.wide import wide_readings
+    return audits.sensor_coverage(wide_readings(SourceTables.from_parquet(spark, folder), Settings(devices=None)))
+
+
+SENSOR_COVERAGE_SQL = f"""WITH {usable_ctes(all_devices=True)},
+rows_ AS (SELECT devicename, deviceid, date_trunc('day', t) AS day, count(*) AS rows FROM wide_rows GROUP BY ALL),
+got AS (SELECT deviceid, date_trunc('day', t) AS day, sensordescription, count(*) AS with_reading
+        FROM cells GROUP BY ALL),
+reported AS (SELECT DISTINCT deviceid, sensordescription FROM cells)
+SELECT r.devicename, r.deviceid, r.day, p.sensordescription, r.rows, COALESCE(g.with_reading, 0) AS with_reading,
+       COALESCE(g.with_reading, 0) / r.rows AS share
+FROM rows_ r JOIN reported p ON p.deviceid = r.deviceid
+LEFT JOIN got g ON g.deviceid = r.deviceid AND g.day = r.day AND g.sensordescription = p.sensordescription"""
+
+
+def delivery_delay(spark, folder):
+    """Per device and shifted day, how late messages were stored after their device time."""
+    return audits.delivery_delay(read_parquet_table(spark, folder, "devicedata"))
+
+
+def publish_lag(spark, folder):
+    """Per device name with readings, how far the published hourly documents trail its readings."""
+    from siltwave.config import Settings
+    tables = SourceTables.from_parquet(spark, folder)
+    return audits.publish_lag(readings.usable_readings(tables, Settings(devices=None)),
+                              read_parquet_table(spark, folder, "published"))
+
+
+PUBLISH_LAG_SQL = f"""WITH {usable_ctes(all_devices=True)},
+pub AS (SELECT regexp_extract(path, '^Tanks/(.*)/HourlyData/[^/]*$', 1, 's') AS devicename,
+               CASE WHEN regexp_matches(split_part(regexp_extract(path, '^Tanks/.*/HourlyData/([^/]*)$', 1, 's'), ' - ', 1),
+                                        '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+                    THEN try_strptime(split_part(regexp_extract(path, '^Tanks/.*/HourlyData/([^/]*)$', 1, 's'), ' - ', 1),
+                                      '%Y-%m-%dT%H:%M:%S') END AS h
+        FROM published WHERE body IS NOT NULL AND regexp_matches(path, '^Tanks/.*/HourlyData/[^/]*$', 's')),
+p AS (SELECT devicename, max(h) AS last_published_hour FROM pub GROUP BY ALL),
+s AS (SELECT devicename, max(date_trunc('hour', t)) AS last_reading_hour FROM usable GROUP BY ALL)
+SELECT s.devicename, s.last_reading_hour, p.last_published_hour,
+       date_diff('hour', p.last_published_hour, s.last_reading_hour) AS lag_hours
+FROM s LEFT JOIN p ON p.devicename = s.devicename"""
