@@ -108,7 +108,7 @@ def test_new_reading_revises_published_hour(spark, scratch):
     for path, body in before.items():
         if "Tank-A" in path:
             assert after[path] == body
-    assert publish.incremental_refresh(grown, store, DEVICE) is not None
+    assert publish.incremental_refresh(grown, store, DEVICE) is None
     assert bodies(store.read()) == after
 
 
@@ -124,7 +124,8 @@ def test_store_upsert_and_subtree(spark, scratch):
     got = {r.path: r.body for r in store.read().collect()}
     assert got["Tanks/A/HourlyData/h1"] == '{"x": 9.0}'
     assert got["Tanks/A/HourlyData/h2"] == '{"x": 3.0}' and got["Tanks2/x"] == '{"z": 1.0}'
-    assert publish.upsert_documents(store, new) is not None
+    assert publish.upsert_documents(store, new) is None
+    assert publish.upsert_documents(store, new, changed_only=False) is not None
     assert {r.path: r.body for r in store.read().collect()} == got
     empty = spark.createDataFrame([], "path string, body string")
     assert publish.upsert_documents(store, empty) is None
