@@ -97,8 +97,10 @@ DISTINCT_ROWS_SQL = "SELECT DISTINCT readingid, dataid, sensorid, value FROM sen
 
 
 def rejected_readings(spark, folder):
-    """Readings that cannot be used, each with the first reason that applies."""
-    return ops.rejected_readings(_tables(spark, folder))
+    """Readings that cannot be used, each with the first reason that applies, written as a quarantine table."""
+    from siltwave.plans.outputs import write_quarantine
+    from siltwave.sources.workspace import new_folder
+    return write_quarantine(_tables(spark, folder), new_folder(spark, "rejected_readings"))
 
 
 REJECTED_READINGS_SQL = """

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from siltwave.config import Settings
 from siltwave.operators import readings, rollups
 from siltwave.operators import documents as docs
-from siltwave.plans import cleaning
+from siltwave.plans import cleaning, outputs
+from siltwave.sources.workspace import new_folder
 from siltwave.queries.sql_parts import COMPLETE_CTE, LONG_READINGS_CTE, filled_ctes, label, round1
 from siltwave.sources.tables import SourceTables
 
@@ -21,8 +22,8 @@ def _tables(spark, folder) -> SourceTables:
 
 
 def hourly_means(spark, folder, settings=DEVICE):
-    """Each device's cleaned hourly mean per sensor, with the document label of the hour."""
-    return cleaning.hourly_means(_tables(spark, folder), settings)
+    """Each device's cleaned hourly mean per sensor, with the document label of the hour, written as a table."""
+    return outputs.write_hourly_table(_tables(spark, folder), new_folder(spark, "hourly_means"), settings)
 
 
 def _hourly_sql(scope="device", all_devices=False):
@@ -61,8 +62,8 @@ FROM rep GROUP BY devicename, deviceid, date_trunc('day', t), sensordescription"
 
 
 def live_state(spark, folder, settings=DEVICE):
-    """Each device's latest repaired row, one cell per sensor column."""
-    return cleaning.live_state(_tables(spark, folder), settings)
+    """Each device's latest repaired row, one cell per sensor column, written as a table."""
+    return outputs.write_live_table(_tables(spark, folder), new_folder(spark, "live_state"), settings)
 
 
 def _live_sql(scope="device"):
@@ -85,12 +86,12 @@ LIVE_STATE_GLOBAL_SQL = _live_sql("global")
 
 def hourly_documents(spark, folder):
     """Per device name and hour label, the winning device's map of sensor means."""
-    return docs.hourly_documents(hourly_means(spark, folder))
+    return docs.hourly_documents(cleaning.hourly_means(_tables(spark, folder), DEVICE))
 
 
 def live_documents(spark, folder):
     """Per device name, the winning device's map of latest values."""
-    return docs.live_documents(live_state(spark, folder))
+    return docs.live_documents(cleaning.live_state(_tables(spark, folder), DEVICE))
 
 
 def serialize_documents(spark, folder, settings=DEVICE):
