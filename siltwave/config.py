@@ -41,6 +41,8 @@ class Settings:
         devices busier than max_chunk_rows into equal sub-hour slices.
     max_chunk_rows: messages a device may send in one hour before its hours
         are split into smaller slices (None never splits).
+    max_busy_devices: how many such devices are split one by one; beyond
+        it every hour is cut into the slices the busiest hour needs.
     default: value a ruled cell takes when no earlier valid value exists.
     digits: decimals kept when documents are serialised.
     max_sensors: upper bound on distinct sensor descriptions a run accepts.
@@ -56,6 +58,7 @@ class Settings:
     digits: int = 1
     max_sensors: int = 10000
     max_chunk_rows: int | None = 1_000_000
+    max_busy_devices: int = 10000
     extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self):

@@ -78,6 +78,19 @@ def _global_level(summary: DataFrame, frame: SensorFrame, specs) -> DataFrame:
         *[F.coalesce(F.col(out), F.col(f"_x_{out}")).alias(out) for out, _, _ in specs])
 
 
+def _settle(summary: DataFrame, frame: SensorFrame) -> DataFrame:
+    """In global scope, compute the chunk summaries once and cut their lineage.
+
+    The cross-device scans run as jobs of their own; without the cut each of
+    them, and the final plan, would recompute the readings join and pivot
+    behind the summaries.  The summaries hold one row per chunk, far fewer
+    than the wide rows, and go to the session's reliable checkpoint folder.
+    """
+    if frame.settings.scope == "global":
+        return summary.checkpoint(eager=True)
+    return summary
+
+
 def _carries(summary: DataFrame, frame: SensorFrame, specs) -> DataFrame:
     summary = _device_level(summary, frame, specs)
     if frame.settings.scope == "global":
@@ -100,7 +113,7 @@ def backward_fill(frame: SensorFrame, source: str = "v", target: str = "b") -> S
     t = F.col("devicetimestamp")
     aggs = [F.min_by(frame.col(i, source), F.when(F.col(frame.col(i, source)).isNotNull(), t)).alias(f"_f{i}")
             for i in range(n)]
-    summary = frame.df.groupBy("devicename", "deviceid", frame.chunk).agg(*aggs)
+    summary = _settle(frame.df.groupBy("devicename", "deviceid", frame.chunk).agg(*aggs), frame)
     specs = [(f"_ca{i}", f"_f{i}", "later") for i in range(n)]
     carries = _carries(summary, frame, specs)
     df = _join_carries(frame, carries, [s[0] for s in specs])
@@ -117,7 +130,7 @@ def forward_fill(frame: SensorFrame, source: str = "v", target: str = "f") -> Se
     t = F.col("devicetimestamp")
     aggs = [F.max_by(frame.col(i, source), F.when(F.col(frame.col(i, source)).isNotNull(), t)).alias(f"_l{i}")
             for i in range(n)]
-    summary = frame.df.groupBy("devicename", "deviceid", frame.chunk).agg(*aggs)
+    summary = _settle(frame.df.groupBy("devicename", "deviceid", frame.chunk).agg(*aggs), frame)
     specs = [(f"_cf{i}", f"_l{i}", "earlier") for i in range(n)]
     carries = _carries(summary, frame, specs)
     df = _join_carries(frame, carries, [s[0] for s in specs])
@@ -146,7 +159,7 @@ def apply_range_rules(frame: SensorFrame, source: str = "v", indices=None) -> Se
         c = F.col(frame.col(i, source))
         aggs.append(F.max(F.when(c.isNotNull(), t)).alias(f"_lt{i}"))
         aggs.append(F.max_by(c, F.when(_in_range(c, lo, hi), t)).alias(f"_li{i}"))
-    summary = frame.df.groupBy("devicename", "deviceid", frame.chunk).agg(*aggs)
+    summary = _settle(frame.df.groupBy("devicename", "deviceid", frame.chunk).agg(*aggs), frame)
 
     # Carry-in of the backward fill: first value of the nearest later chunk.
     specs_a = [(f"_ca{i}", f"_f{i}", "later") for i in range(n)]

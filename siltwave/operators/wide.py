@@ -96,31 +96,49 @@ def restrict_to_present(df: DataFrame, present: DataFrame, bound: int) -> DataFr
     return df.join(F.broadcast(present), "sensordescription", "left_semi")
 
 
-def busy_devices(devicedata: DataFrame, settings: Settings) -> dict[int, int]:
+# Slices per hour a busy hour may be cut into: the divisors of 3600, so slices are whole seconds.
+HOUR_SPLITS = tuple(d for d in range(1, 3601) if 3600 % d == 0)
+
+
+def split_factor(messages: int, limit: int) -> int:
+    """Fewest equal slices per hour that keep each near `limit` messages."""
+    need = -(-int(messages) // int(limit))
+    return next((d for d in HOUR_SPLITS if d >= need), 3600)
+
+
+def _messages_per_hour(devicedata: DataFrame, settings: Settings) -> DataFrame:
+    from siltwave.functions.timefmt import hour_bucket, shift_timestamp
+
+    dd = devicedata.where(F.col("deviceid").isNotNull() & F.col("devicetimestamp").isNotNull())
+    if settings.devices is not None:
+        dd = dd.where(F.col("deviceid").isin(list(settings.devices)))
+    return dd.groupBy("deviceid", hour_bucket(shift_timestamp("devicetimestamp", settings.shift_hours))
+                      .alias("h")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def busy_devices(devicedata: DataFrame, settings: Settings) -> dict[int, int] | None:
     """Devices whose busiest shifted hour holds more than max_chunk_rows messages, with a split factor.
 
     The factor k divides 3600, so an hour cuts into k equal slices of at most
-    about max_chunk_rows messages.  At most (messages / max_chunk_rows)
-    devices qualify, so the result is small by construction.
+    about max_chunk_rows messages.  At most max_busy_devices devices are
+    collected; None means more qualify, and the caller cuts every hour
+    uniformly instead (uniform_chunk).
     """
-    from siltwave.functions.timefmt import hour_bucket, shift_timestamp
-
     limit = settings.max_chunk_rows
     if limit is None:
         return {}
-    dd = devicedata.where(F.col("deviceid").isNotNull() & F.col("devicetimestamp").isNotNull())
-    if settings.devices is not None:
-        dd = dd.where(F.col("deviceid").isin(list(settings.devices)))
-    per_hour = dd.groupBy("deviceid", hour_bucket(shift_timestamp("devicetimestamp", settings.shift_hours))
-                          .alias("h")).agg(F.count(F.lit(1)).alias("n"))
-    rows = (per_hour.groupBy("deviceid").agg(F.max("n").alias("n")).where(F.col("n") > F.lit(int(limit)))
-                    .collect())
-    divisors = [d for d in range(1, 3601) if 3600 % d == 0]
-    out = {}
-    for r in rows:
-        need = -(-int(r["n"]) // int(limit))
-        out[int(r["deviceid"])] = next((d for d in divisors if d >= need), 3600)
-    return out
+    bound = settings.max_busy_devices
+    rows = (_messages_per_hour(devicedata, settings).groupBy("deviceid").agg(F.max("n").alias("n"))
+            .where(F.col("n") > F.lit(int(limit))).limit(bound + 1).collect())
+    if len(rows) > bound:
+        return None
+    return {int(r["deviceid"]): split_factor(r["n"], limit) for r in rows}
+
+
+def uniform_chunk(devicedata: DataFrame, settings: Settings) -> str:
+    """Slice width, as an interval string, that splits the busiest hour of all below max_chunk_rows."""
+    busiest = _messages_per_hour(devicedata, settings).agg(F.max("n")).first()[0] or 1
+    return f"{3600 // split_factor(busiest, settings.max_chunk_rows)} seconds"
 
 
 def chunk_column(settings: Settings, busy: dict[int, int] | None = None):
@@ -188,4 +206,6 @@ def wide_readings(tables, settings: Settings = Settings(), since=None, usable: D
     if usable is None:
         usable = usable_readings(tables, settings, since)
     busy = busy_devices(tables.devicedata, settings) if settings.chunk is None else {}
+    if busy is None:
+        settings, busy = settings.with_(chunk=uniform_chunk(tables.devicedata, settings)), {}
     return to_wide(usable, names, settings, columns_from, busy)
