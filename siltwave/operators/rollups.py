@@ -36,6 +36,27 @@ def hourly_means(frame: SensorFrame) -> DataFrame:
                         interval_label("hourly_interval").alias("label"), "sensordescription", "mean")
 
 
+def hourly_extremes(frame: SensorFrame, stage: str = "r") -> DataFrame:
+    """(devicename, deviceid, hourly_interval, label, sensordescription, minimum, mean, maximum, cells).
+
+    The spread of each sensor's cleaned cells in an hour next to its mean,
+    for dashboards that show ranges.  cells counts the non-null cells that
+    the three statistics summarise.  Like the means, the aggregate runs inside
+    the chunk partitioning of the wide rows.
+    """
+    n = len(frame.names)
+    stats = frame.df.groupBy("devicename", "deviceid", "hourly_interval").agg(
+        *[F.struct(F.min(frame.col(i, stage)).alias("minimum"), F.avg(frame.col(i, stage)).alias("mean"),
+                   F.max(frame.col(i, stage)).alias("maximum"), F.count(frame.col(i, stage)).alias("cells"))
+          .alias(f"_s{i}") for i in range(n)])
+    entries = [F.struct(F.lit(frame.names[i]).alias("sensordescription"), F.col(f"_s{i}").alias("_s"))
+               for i in range(n)]
+    cells = stats.select("devicename", "deviceid", "hourly_interval", F.inline(F.array(*entries)))
+    cells = restrict_to_present(cells, frame.present, n)
+    return cells.select("devicename", "deviceid", "hourly_interval", interval_label("hourly_interval").alias("label"),
+                        "sensordescription", "_s.minimum", "_s.mean", "_s.maximum", "_s.cells")
+
+
 def daily_means(frame: SensorFrame) -> DataFrame:
     """(devicename, deviceid, day, sensordescription, mean)."""
     return bucket_means(frame, "day").select("devicename", "deviceid", "day", "sensordescription", "mean")
