@@ -23,19 +23,55 @@ def bucket_means(frame: SensorFrame, bucket: str = "hourly_interval", stage: str
         df = df.withColumn("day", day_bucket("devicetimestamp"))
     means = df.groupBy("devicename", "deviceid", bucket).agg(
         *[F.avg(frame.col(i, stage)).alias(f"_m{i}") for i in range(n)])
+    return _mean_cells(means, frame, bucket)
+
+
+def _mean_cells(means: DataFrame, frame: SensorFrame, bucket: str) -> DataFrame:
+    """Per-bucket rows with `_m{i}` columns to one cell per present sensor."""
+    n = len(frame.names)
     entries = [F.struct(F.lit(frame.names[i]).alias("sensordescription"), F.col(f"_m{i}").alias("mean"))
                for i in range(n)]
     cells = means.select("devicename", "deviceid", bucket, F.inline(F.array(*entries)))
     return restrict_to_present(cells, frame.present, n)
 
 
-def hourly_means(frame: SensorFrame) -> DataFrame:
-    """(devicename, deviceid, hourly_interval, label, sensordescription, mean)."""
-    cells = bucket_means(frame, "hourly_interval")
+def _labelled(cells: DataFrame) -> DataFrame:
     return cells.select("devicename", "deviceid", "hourly_interval",
                         interval_label("hourly_interval").alias("label"), "sensordescription", "mean")
 
 
+def hourly_means(frame: SensorFrame) -> DataFrame:
+    """(devicename, deviceid, hourly_interval, label, sensordescription, mean)."""
+    return _labelled(bucket_means(frame, "hourly_interval"))
+
+
+def hours_with_latest(frame: SensorFrame, stage: str = "r") -> DataFrame:
+    """One row per device and hour: each sensor's mean (`_m{i}`) and the hour's latest wide row (`_row`).
+
+    The hourly means and the latest row per device both follow from it, so
+    a job that needs both reads the repaired rows once.  It holds one row
+    per device-hour, far fewer than the wide rows.
+    """
+    n = len(frame.names)
+    payload = F.struct(F.col("devicename"), F.col("devicetimestamp"), F.col("hourly_interval"),
+                       *[F.col(frame.col(i, stage)) for i in range(n)])
+    return frame.df.groupBy("devicename", "deviceid", "hourly_interval").agg(
+        *[F.avg(frame.col(i, stage)).alias(f"_m{i}") for i in range(n)],
+        F.max_by(payload, "devicetimestamp").alias("_row"))
+
+
+def hourly_means_of(hours: DataFrame, frame: SensorFrame) -> DataFrame:
+    """hourly_means from an hours_with_latest table."""
+    return _labelled(_mean_cells(hours, frame, "hourly_interval"))
+
+
+def live_state_of(hours: DataFrame, frame: SensorFrame, stage: str = "r") -> DataFrame:
+    """live_state from an hours_with_latest table: the latest of each device's hourly latest rows."""
+    latest = (hours.groupBy("deviceid").agg(F.max_by("_row", "_row.devicetimestamp").alias("_row"))
+                   .select("deviceid", "_row.*"))
+    return frame.with_df(latest).cells(stage, keys=["devicename", "deviceid", "devicetimestamp"])
+
+
 def hourly_extremes(frame: SensorFrame, stage: str = "r") -> DataFrame:
     """(devicename, deviceid, hourly_interval, label, sensordescription, minimum, mean, maximum, cells).
 

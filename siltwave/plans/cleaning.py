@@ -1,7 +1,8 @@
 """The cleaning plan shared by the rollups, documents and audits.
 
 Each function takes the source tables and settings and returns a lazy plan;
-nothing runs until the caller acts on the result.
+nothing runs until the caller acts on the result, except that documents
+first computes its per-device-hour table (see there).
 """
 
 from __future__ import annotations
@@ -36,8 +37,14 @@ def live_state(tables: SourceTables, settings: Settings = Settings(), usable: Da
 
 def documents(tables: SourceTables, settings: Settings = Settings(), usable: DataFrame | None = None,
               columns_from: DataFrame | None = None) -> DataFrame:
-    """(path, body) of every hourly and live document the tables produce."""
+    """(path, body) of every hourly and live document the tables produce.
+
+    Both kinds come from one per-device-hour table of means and latest rows,
+    computed once and cut from its lineage with a reliable checkpoint, so the
+    fills over the wide rows run once for both.
+    """
     frame = repaired(tables, settings, usable=usable, columns_from=columns_from)
-    hourly = hourly_documents(rollups.hourly_means(frame))
-    live = live_documents(rollups.live_state(frame))
+    hours = rollups.hours_with_latest(frame).checkpoint(eager=True)
+    hourly = hourly_documents(rollups.hourly_means_of(hours, frame))
+    live = live_documents(rollups.live_state_of(hours, frame))
     return serialize_documents(hourly, live, settings.root, settings.digits)
