@@ -20,6 +20,7 @@ from siltwave.llm.components import connected_components
 from siltwave.llm.textbytes import LOWER_CODES, mix, row_groups, shingles, span_hashes, utf8, word_spans
 
 COORDINATES = 32
+BLOCK_SETS = 200
 MISSED = 1e-6  # share of links at the threshold itself that a match threshold may miss
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -103,6 +104,40 @@ def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(confirmed, "a long, b long"))
 
 
+def _blocks(sets: DataFrame, by: str, name: str) -> DataFrame:
+    """Rows of about ``BLOCK_SETS`` sets with the same value of ``by``: their ids and shingles."""
+    counts = sets.groupBy(by).agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    return (sets.join(counts, by).groupBy(by, F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block"))
+            .agg(F.collect_list(F.struct("set_id", "shingles")).alias(name)).select(by, name))
+
+
+def _linked_to_group(askers: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """A link (a, b) from each asker (set_id, shingles, component) to a member of that component, where there is one.
+
+    Both sides meet in blocks, so no pair is ever a row.
+    """
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = [], []
+            for asking, members in zip(batch["asking"], batch["members"]):
+                members = [(m["set_id"].as_py(), np.frombuffer(m["shingles"].as_buffer(), np.uint64)) for m in members]
+                every = np.concatenate([m for _, m in members])
+                starts = np.cumsum([0, *(len(m) for _, m in members[:-1])])
+                sizes = np.array([len(m) for _, m in members])
+                for asker in asking:
+                    own = np.frombuffer(asker["shingles"].as_buffer(), np.uint64)
+                    at = np.minimum(np.searchsorted(own, every), len(own) - 1)
+                    common = np.add.reduceat((own[at] == every).astype(np.int64), starts)
+                    alike = np.flatnonzero(100 * common >= percent * (len(own) + sizes - common))
+                    if len(alike):
+                        a.append(asker["set_id"].as_py())
+                        b.append(members[alike[0]][0])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return (_blocks(askers, "component", "asking").join(_blocks(groups, "component", "members"), "component")
+            .select("asking", "members").mapInArrow(compared, "a long, b long"))
+
+
 def _linkable(members: DataFrame, percent: int) -> DataFrame:
     """(set_id, size, shared) of the sets that could be linked with another, ``shared`` counting shingles that others have too."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +169,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
 
     Equal sets count once.  Under every coordinate-value pair, each set is
     first compared with the most typical one only, so a large group of near
-    copies costs one comparison per member; afterwards only sets that are
-    still in different components are compared with each other.
+    copies costs one comparison per member.  Afterwards only sets outside that
+    one's component are compared with its members, block by block, and with
+    each other.
     """
     least = match_threshold(percent)
     sketches = _sketches(documents, words).checkpoint()
@@ -170,16 +206,22 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     leading = typical.select("token", F.col("top.set_id").alias("set_id")).join(component, "set_id", "left").select(
         "token", F.coalesce("component", "set_id").alias("leading"))
     placed = placed.join(leading, "token").select(*placed.columns, "leading")
-    apart = placed.where("component != leading").select("token", *[F.col(c).alias(f"own_{c}") for c in placed.columns[:6]])
-    other = (F.col("component") == F.col("leading")) | (F.col("own_set_id") < F.col("set_id"))
-    once = F.array_min(F.array_intersect("own_prefix", "prefix")) == F.col("token")  # a pair meets under several tokens
+    placed = placed.where("component != leading").checkpoint()
+    whole = members.join(component, "set_id").select("set_id", "shingles", "component")
+    askers = placed.select("set_id", F.col("leading").alias("component")).distinct().join(members, "set_id")
+    to_leading = _linked_to_group(askers, whole.unionByName(
+        members.join(component, "set_id", "left_anti").withColumn("component", F.col("set_id"))), percent)
+
+    # Sets that are apart under the same pair may be linked with each other.
+    other = placed.select("token", *[F.col(c).alias(f"own_{c}") for c in placed.columns[:6]])
     common = F.least("own_shared", "shared")
     alike = 100 * common >= percent * (F.col("own_size") + F.col("size") - common)
-    across = (apart.join(placed, "token")
-              .where((F.col("own_component") != F.col("component")) & other & alike & (_matches("own_signature", "signature") >= least) & once)
-              .select(F.col("own_set_id").alias("a"), F.col("set_id").alias("b")).distinct())
-    tried = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    more = _linked(across.join(tried, ["a", "b"], "left_anti"), members, percent)
+    once = F.array_min(F.array_intersect("own_prefix", "prefix")) == F.col("token")  # a pair meets under several tokens
+    across = (other.join(placed, "token")
+              .where((F.col("own_component") != F.col("component")) & (F.col("own_set_id") < F.col("set_id")) & alike
+                     & (_matches("own_signature", "signature") >= least) & once)
+              .select(F.col("own_set_id").alias("a"), F.col("set_id").alias("b")))
+    more = to_leading.unionByName(_linked(across, members, percent))
 
     component = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
     placed = sketches.drop("signature").join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
