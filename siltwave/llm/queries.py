@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltwave.llm import encoding, packing, sharding, token_cache, vectors, warc
+from siltwave.llm import encoding, near_duplicates, packing, passages, sharding, token_cache, toxicity, vectors, warc
 from siltwave.sources.workspace import new_folder
 
 
@@ -15,6 +15,25 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each document, linked at 85 per cent of common three-word shingles."""
+    return near_duplicates.near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), words=3, percent=85)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document by a model that has not seen the labels of a fifth of them."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit_toxicity(documents, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
+    return toxicity.score_toxicity(documents, model, "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest vectors by cosine of every fiftieth embedding, found along Hilbert curves."""
     return vectors.curve_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0, 5)
