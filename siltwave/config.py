@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Device ids processed when no other list is given.
 DEFAULT_DEVICES: tuple[int, ...] = (7, 8, 9, 10)
@@ -37,15 +37,10 @@ class Settings:
         device boundaries.
     chunk: width of the contiguous time slices the fills work in, as a Spark
         interval string; None uses the hour bucket, which lets the hourly
-        rollup reuse the fills' partitioning, and cuts only the hours of
-        devices busier than max_chunk_rows into equal sub-hour slices.
-    max_chunk_rows: messages a device may send in one hour before its hours
-        are split into smaller slices (None never splits).
-    max_busy_devices: how many such devices are split one by one; beyond
-        it every hour is cut into the slices the busiest hour needs.
+        rollup reuse the fills' partitioning.  Results do not depend on it;
+        a finer one suits devices that send millions of messages an hour.
     default: value a ruled cell takes when no earlier valid value exists.
     digits: decimals kept when documents are serialised.
-    max_sensors: upper bound on distinct sensor descriptions a run accepts.
     """
 
     devices: tuple[int, ...] | None = DEFAULT_DEVICES
@@ -56,10 +51,6 @@ class Settings:
     default: float = 0.0
     root: str = ROOT
     digits: int = 1
-    max_sensors: int = 10000
-    max_chunk_rows: int | None = 1_000_000
-    max_busy_devices: int = 10000
-    extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self):
         if self.scope not in SCOPES:

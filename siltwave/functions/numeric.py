@@ -30,8 +30,3 @@ def round_half_even(c, digits: int = 1) -> Column:
     return (F.when(c.isNull() | F.isnan(c), F.lit(None).cast("double"))
             .when(F.abs(c) == F.lit(float("inf")), c)
             .otherwise(text.try_cast("double")))
-
-
-def null_default(c, default: float = 0.0) -> Column:
-    """Empty cells read as the default."""
-    return F.coalesce(_col(c), F.lit(float(default)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from siltwave.config import SHIFT_HOURS
 
 LABEL_SEPARATOR = " - "
-LABEL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LABEL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def _col(c) -> Column:

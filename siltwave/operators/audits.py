@@ -179,7 +179,7 @@ def fill_audit(frame: SensorFrame) -> DataFrame:
                         (F.col("cells") - F.col(f"_k{i}")).alias("left")) for i in range(n)]
     cells = per_device.select("deviceid", "cells", F.inline(F.array(*entries)))
     from siltwave.operators.wide import restrict_to_present
-    return restrict_to_present(cells, frame.present, n).select(
+    return restrict_to_present(cells, frame.present).select(
         "deviceid", "sensordescription", "cells", "given", "filled", "left")
 
 
@@ -199,7 +199,7 @@ def repair_audit(frame: SensorFrame) -> DataFrame:
     cells = (frame.df.select("devicename", "deviceid", "devicetimestamp", F.inline(F.array(*entries)))
                      .where(F.col("reason").isNotNull()))
     from siltwave.operators.wide import restrict_to_present
-    return restrict_to_present(cells, frame.present, len(frame.names)).select(
+    return restrict_to_present(cells, frame.present).select(
         "devicename", "deviceid", "devicetimestamp", "sensordescription", "before", "after", "reason")
 
 

@@ -32,7 +32,7 @@ def _mean_cells(means: DataFrame, frame: SensorFrame, bucket: str) -> DataFrame:
     entries = [F.struct(F.lit(frame.names[i]).alias("sensordescription"), F.col(f"_m{i}").alias("mean"))
                for i in range(n)]
     cells = means.select("devicename", "deviceid", bucket, F.inline(F.array(*entries)))
-    return restrict_to_present(cells, frame.present, n)
+    return restrict_to_present(cells, frame.present)
 
 
 def _labelled(cells: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def hourly_extremes(frame: SensorFrame, stage: str = "r") -> DataFrame:
     entries = [F.struct(F.lit(frame.names[i]).alias("sensordescription"), F.col(f"_s{i}").alias("_s"))
                for i in range(n)]
     cells = stats.select("devicename", "deviceid", "hourly_interval", F.inline(F.array(*entries)))
-    cells = restrict_to_present(cells, frame.present, n)
+    cells = restrict_to_present(cells, frame.present)
     return cells.select("devicename", "deviceid", "hourly_interval", interval_label("hourly_interval").alias("label"),
                         "sensordescription", "_s.minimum", "_s.mean", "_s.maximum", "_s.cells")
 

@@ -3,7 +3,7 @@
 A wide row is one (deviceid, shifted devicetimestamp) with one generated
 column per sensor description.  The descriptions come from the sensors
 catalogue, a small dimension whose distinct texts are collected once, as
-Spark's own pivot does with its values, and checked against a bound.
+Spark's own pivot does with its values.
 Columns are generated as `_v0, _v1, ...` so descriptions with dots, case
 variants or odd characters never have to be column names.  Which
 descriptions really have usable readings is decided lazily, by a semi-join
@@ -24,14 +24,10 @@ KEYS = ["devicename", "deviceid", "devicetimestamp", "hourly_interval"]
 CHUNK = "_chunk"
 
 
-def catalogue_descriptions(sensors: DataFrame, limit: int = 10000) -> tuple[str, ...]:
+def catalogue_descriptions(sensors: DataFrame) -> tuple[str, ...]:
     """Distinct non-null sensor descriptions of the catalogue, in code-point order."""
-    rows = (sensors.where(F.col("sensordescription").isNotNull())
-                   .select("sensordescription").distinct().limit(limit + 1).collect())
-    names = sorted(r[0] for r in rows)
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} distinct sensor descriptions; raise Settings.max_sensors")
-    return tuple(names)
+    rows = sensors.where(F.col("sensordescription").isNotNull()).select("sensordescription").distinct().collect()
+    return tuple(sorted(r[0] for r in rows))
 
 
 def pivot_first(usable: DataFrame) -> DataFrame:
@@ -83,81 +79,23 @@ class SensorFrame:
         idx = range(len(self.names)) if indices is None else indices
         entries = [F.struct(F.lit(self.names[i]).alias("sensordescription"),
                             F.col(self.col(i, stage)).cast("double").alias(value)) for i in idx]
+        if not entries:
+            return self.df.select(*keys, F.lit("").alias("sensordescription"), F.lit(0.0).alias(value)).where(F.lit(False))
         exploded = self.df.select(*keys, F.inline(F.array(*entries)))
-        return restrict_to_present(exploded, self.present, len(self.names))
+        return restrict_to_present(exploded, self.present)
 
 
-def restrict_to_present(df: DataFrame, present: DataFrame, bound: int) -> DataFrame:
+def restrict_to_present(df: DataFrame, present: DataFrame) -> DataFrame:
     """Keep cells of descriptions that have usable readings.
 
-    present holds at most `bound` rows (the catalogue size, collected and
-    checked on the driver), so broadcasting it is safe.
+    present has at most a row per catalogue description, which the driver
+    already holds, so broadcasting it is safe.
     """
     return df.join(F.broadcast(present), "sensordescription", "left_semi")
 
 
-# Slices per hour a busy hour may be cut into: the divisors of 3600, so slices are whole seconds.
-HOUR_SPLITS = tuple(d for d in range(1, 3601) if 3600 % d == 0)
-
-
-def split_factor(messages: int, limit: int) -> int:
-    """Fewest equal slices per hour that keep each near `limit` messages."""
-    need = -(-int(messages) // int(limit))
-    return next((d for d in HOUR_SPLITS if d >= need), 3600)
-
-
-def _messages_per_hour(devicedata: DataFrame, settings: Settings) -> DataFrame:
-    from siltwave.functions.timefmt import hour_bucket, shift_timestamp
-
-    dd = devicedata.where(F.col("deviceid").isNotNull() & F.col("devicetimestamp").isNotNull())
-    if settings.devices is not None:
-        dd = dd.where(F.col("deviceid").isin(list(settings.devices)))
-    return dd.groupBy("deviceid", hour_bucket(shift_timestamp("devicetimestamp", settings.shift_hours))
-                      .alias("h")).agg(F.count(F.lit(1)).alias("n"))
-
-
-def busy_devices(devicedata: DataFrame, settings: Settings) -> dict[int, int] | None:
-    """Devices whose busiest shifted hour holds more than max_chunk_rows messages, with a split factor.
-
-    The factor k divides 3600, so an hour cuts into k equal slices of at most
-    about max_chunk_rows messages.  At most max_busy_devices devices are
-    collected; None means more qualify, and the caller cuts every hour
-    uniformly instead (uniform_chunk).
-    """
-    limit = settings.max_chunk_rows
-    if limit is None:
-        return {}
-    bound = settings.max_busy_devices
-    rows = (_messages_per_hour(devicedata, settings).groupBy("deviceid").agg(F.max("n").alias("n"))
-            .where(F.col("n") > F.lit(int(limit))).limit(bound + 1).collect())
-    if len(rows) > bound:
-        return None
-    return {int(r["deviceid"]): split_factor(r["n"], limit) for r in rows}
-
-
-def uniform_chunk(devicedata: DataFrame, settings: Settings) -> str:
-    """Slice width, as an interval string, that splits the busiest hour of all below max_chunk_rows."""
-    busiest = _messages_per_hour(devicedata, settings).agg(F.max("n")).first()[0] or 1
-    return f"{3600 // split_factor(busiest, settings.max_chunk_rows)} seconds"
-
-
-def chunk_column(settings: Settings, busy: dict[int, int] | None = None):
-    """Start of each row's chunk: its hour, a slice of it for busy devices, or a fixed-width window."""
-    if settings.chunk is not None:
-        return time_bucket("devicetimestamp", settings.chunk)
-    if not busy:
-        return F.col("hourly_interval")
-    k = F.lit(1)
-    for dev, factor in sorted(busy.items()):
-        k = F.when(F.col("deviceid") == F.lit(dev), F.lit(factor)).otherwise(k)
-    secs = F.minute("devicetimestamp") * 60 + F.second("devicetimestamp")
-    width = F.lit(3600) / k
-    start = F.floor(secs / width) * width
-    return F.col("hourly_interval") + F.make_dt_interval(secs=start.cast("decimal(18,6)"))
-
-
 def to_wide(usable: DataFrame, names: tuple[str, ...], settings: Settings,
-            columns_from: DataFrame | None = None, busy: dict[int, int] | None = None) -> SensorFrame:
+            columns_from: DataFrame | None = None) -> SensorFrame:
     """Pivot usable long readings to wide rows, partitioned by (deviceid, chunk).
 
     A cell keeps the value of its smallest readingid; messages with the same
@@ -165,19 +103,18 @@ def to_wide(usable: DataFrame, names: tuple[str, ...], settings: Settings,
     The single hash exchange on (deviceid, chunk) is reused by the fills and
     by the hourly rollup.  columns_from, when given, is a larger set of usable
     readings that decides which sensor columns exist (a recomputation of some
-    devices keeps the columns of all of them).  busy maps devices whose
-    hours are split to their number of slices per hour.
+    devices keeps the columns of all of them).
     """
-    chunk = "hourly_interval" if settings.chunk is None and not busy else CHUNK
+    chunk = "hourly_interval" if settings.chunk is None else CHUNK
     df = usable
     if chunk == CHUNK:
-        df = df.withColumn(CHUNK, chunk_column(settings, busy))
+        df = df.withColumn(CHUNK, time_bucket("devicetimestamp", settings.chunk))
     df = df.repartition("deviceid", chunk)
     desc = F.col("sensordescription")
     aggs = [F.min_by("value", F.when(desc == F.lit(n), F.col("readingid"))).alias(f"_v{i}")
             for i, n in enumerate(names)]
     group = KEYS if chunk == "hourly_interval" else KEYS + [CHUNK]
-    wide = df.groupBy(*group).agg(*aggs)
+    wide = df.groupBy(*group).agg(*aggs) if aggs else df.select(*group).distinct()
     if columns_from is not None:
         present = columns_from.select("sensordescription").distinct()
     else:
@@ -191,6 +128,8 @@ def present_descriptions(wide: DataFrame, names: tuple[str, ...]) -> DataFrame:
     Every task reduces its rows to one flag per column before the final
     aggregate, and the result has at most len(names) rows.
     """
+    if not names:
+        return wide.select(F.lit("").alias("sensordescription")).where(F.lit(False))
     flags = wide.agg(*[F.max(F.col(f"_v{i}").isNotNull()).alias(f"_h{i}") for i in range(len(names))])
     entries = [F.struct(F.lit(n).alias("sensordescription"), F.col(f"_h{i}").alias("_has"))
                for i, n in enumerate(names)]
@@ -202,10 +141,7 @@ def wide_readings(tables, settings: Settings = Settings(), since=None, usable: D
     """Wide rows of the usable readings of the selected devices."""
     from siltwave.operators.readings import usable_readings
 
-    names = catalogue_descriptions(tables.sensors, settings.max_sensors)
+    names = catalogue_descriptions(tables.sensors)
     if usable is None:
         usable = usable_readings(tables, settings, since)
-    busy = busy_devices(tables.devicedata, settings) if settings.chunk is None else {}
-    if busy is None:
-        settings, busy = settings.with_(chunk=uniform_chunk(tables.devicedata, settings)), {}
-    return to_wide(usable, names, settings, columns_from, busy)
+    return to_wide(usable, names, settings, columns_from)

@@ -8,6 +8,7 @@ first computes its per-device-hour table (see there).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siltwave.config import Settings
 from siltwave.operators import fill, rollups
@@ -44,6 +45,8 @@ def documents(tables: SourceTables, settings: Settings = Settings(), usable: Dat
     fills over the wide rows run once for both.
     """
     frame = repaired(tables, settings, usable=usable, columns_from=columns_from)
+    if not frame.names:
+        return frame.df.select(F.lit("").alias("path"), F.lit("").alias("body")).where(F.lit(False))
     hours = rollups.hours_with_latest(frame).checkpoint(eager=True)
     hourly = hourly_documents(rollups.hourly_means_of(hours, frame))
     live = live_documents(rollups.live_state_of(hours, frame))

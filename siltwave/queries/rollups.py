@@ -53,10 +53,10 @@ HOURLY_MEANS_ALL_DEVICES_SQL = _hourly_sql(all_devices=True)
 
 def hourly_extremes(spark, folder):
     """Each device's hourly minimum, mean and maximum per sensor over the cleaned cells."""
-    return rollups.hourly_extremes(cleaning.repaired(_tables(spark, folder), DEVICE))
+    return rollups.hourly_extremes(cleaning.repaired(_tables(spark, folder), ALL_DEVICES))
 
 
-HOURLY_EXTREMES_SQL = f"""WITH {filled_ctes('device')}
+HOURLY_EXTREMES_SQL = f"""WITH {filled_ctes('device', all_devices=True)}
 SELECT devicename, deviceid, hourly_interval, {label('hourly_interval')} AS label, sensordescription,
        min(r) AS minimum, avg(r) AS mean, max(r) AS maximum, count(r) AS cells
 FROM rep GROUP BY devicename, deviceid, hourly_interval, sensordescription"""

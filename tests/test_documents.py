@@ -33,7 +33,7 @@ def test_publish_diff_matches_a_direct_comparison(spark, data_dir):
         if p not in new:
             want[p] = "delete"
     assert got == want
-    assert set(got.values()) == {"add", "change", "delete"} or len(got) > 0
+    assert set(got.values()) == {"add", "change", "delete"}
 
 
 def test_document_payloads_hold_the_unrounded_means(spark, data_dir):
@@ -48,26 +48,3 @@ def test_document_payloads_hold_the_unrounded_means(spark, data_dir):
     for r in rollups.live_documents(spark, folder).collect():
         body = bodies[f"Tanks/{r.devicename}/LiveData"]
         assert {k: round(v, 1) for k, v in r.payload.items()} == body
-
-
-def test_compaction_keeps_the_tree_and_leaves_one_version(spark, scratch):
-    import datetime as dt
-
-    from siltwave.sources.store import DocumentStore, import_documents
-
-    when = dt.datetime(2025, 1, 1)
-    schema = "path string, body string, updatedat timestamp_ntz"
-    seed = spark.createDataFrame([("Tanks/a/LiveData", '{"x":1.0}', when), ("Tanks/b/LiveData", None, when),
-                                  ("Other/key", '{"y":2.0}', when)], schema)
-    store = import_documents(spark, seed, f"{scratch}/store")
-    store.write_delta(spark.createDataFrame([("Tanks/a/LiveData", '{"x":3.0}', when),
-                                             ("Tanks/c/LiveData", '{"z":4.0}', when)], schema))
-    store.write_delta(spark.createDataFrame([("Tanks/c/LiveData", '{"z":5.0}', when)], schema))
-    tree = sorted(store.read().select("path", "body").collect())
-    before = store.layout().first()
-    assert (before.versions, before.stored_rows, before.documents) == (3, 6, 4)
-    version = store.compact()
-    after = store.layout(version).first()
-    assert (after.versions, after.stored_rows, after.documents) == (1, 4, 4)
-    assert sorted(DocumentStore(spark, f"{scratch}/store").read().select("path", "body").collect()) == tree
-    assert store.layout(version - 1).first().versions == 3

@@ -27,28 +27,6 @@ def test_chunk_width_does_not_change_results(spark, small, scope, chunk):
     assert canon(other, COLS) == canon(base, COLS)
 
 
-@pytest.mark.parametrize("scope", ["device", "global"])
-def test_splitting_busy_hours_does_not_change_results(spark, small, scope):
-    from siltwave.operators.wide import busy_devices
-
-    split = Settings(scope=scope, max_chunk_rows=1)
-    assert busy_devices(small.devicedata, split)
-    base = cleaning.hourly_means(small, Settings(scope=scope, max_chunk_rows=None)).toPandas()
-    other = cleaning.hourly_means(small, split).toPandas()
-    assert canon(other, COLS) == canon(base, COLS)
-
-
-@pytest.mark.parametrize("scope", ["device", "global"])
-def test_uniform_split_beyond_busy_bound_does_not_change_results(spark, small, scope):
-    from siltwave.operators.wide import busy_devices
-
-    split = Settings(scope=scope, max_chunk_rows=1, max_busy_devices=0)
-    assert busy_devices(small.devicedata, split) is None
-    base = cleaning.hourly_means(small, Settings(scope=scope, max_chunk_rows=None)).toPandas()
-    other = cleaning.hourly_means(small, split).toPandas()
-    assert canon(other, COLS) == canon(base, COLS)
-
-
 def test_partition_count_does_not_change_results(spark, small):
     base = canon(cleaning.hourly_means(small).toPandas(), COLS)
     old = spark.conf.get("spark.sql.shuffle.partitions")
