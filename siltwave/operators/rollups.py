@@ -46,30 +46,25 @@ def hourly_means(frame: SensorFrame) -> DataFrame:
 
 
 def hours_with_latest(frame: SensorFrame, stage: str = "r") -> DataFrame:
-    """One row per device and hour: each sensor's mean (`_m{i}`) and the hour's latest wide row (`_row`).
+    """One row per device and hour: each sensor's mean (`_m{i}`), whether it has a reading (`_h{i}`) and the latest wide row (`_row`).
 
-    The hourly means and the latest row per device both follow from it, so
-    a job that needs both reads the repaired rows once.  It holds one row
-    per device-hour, far fewer than the wide rows.
+    The hourly means, the latest row per device and the sensor columns that
+    exist all follow from it, so a job that needs them reads the repaired
+    rows once.  It holds one row per device-hour, far fewer than the wide rows.
     """
     n = len(frame.names)
     payload = F.struct(F.col("devicename"), F.col("devicetimestamp"), F.col("hourly_interval"),
                        *[F.col(frame.col(i, stage)) for i in range(n)])
     return frame.df.groupBy("devicename", "deviceid", "hourly_interval").agg(
         *[F.avg(frame.col(i, stage)).alias(f"_m{i}") for i in range(n)],
+        *[F.max(F.col(frame.col(i)).isNotNull()).alias(f"_h{i}") for i in range(n)],
         F.max_by(payload, "devicetimestamp").alias("_row"))
 
 
-def hourly_means_of(hours: DataFrame, frame: SensorFrame) -> DataFrame:
-    """hourly_means from an hours_with_latest table."""
-    return _labelled(_mean_cells(hours, frame, "hourly_interval"))
-
-
-def live_state_of(hours: DataFrame, frame: SensorFrame, stage: str = "r") -> DataFrame:
-    """live_state from an hours_with_latest table: the latest of each device's hourly latest rows."""
-    latest = (hours.groupBy("deviceid").agg(F.max_by("_row", "_row.devicetimestamp").alias("_row"))
-                   .select("deviceid", "_row.*"))
-    return frame.with_df(latest).cells(stage, keys=["devicename", "deviceid", "devicetimestamp"])
+def columns_with_readings(hours: DataFrame, frame: SensorFrame) -> list[int]:
+    """The sensor columns that have a reading anywhere in an hours_with_latest table, from one row of flags."""
+    flags = hours.agg(*[F.max(f"_h{i}") for i in range(len(frame.names))]).first()
+    return [i for i, has in enumerate(flags) if has]
 
 
 def hourly_extremes(frame: SensorFrame, stage: str = "r") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from siltwave.config import Settings
 from siltwave.operators import fill, rollups
-from siltwave.operators.documents import hourly_documents, live_documents, serialize_documents
+from siltwave.operators.documents import documents_of_hours, serialize_documents
 from siltwave.operators.wide import SensorFrame, wide_readings
 from siltwave.sources.tables import SourceTables
 
@@ -42,12 +42,19 @@ def documents(tables: SourceTables, settings: Settings = Settings(), usable: Dat
 
     Both kinds come from one per-device-hour table of means and latest rows,
     computed once and cut from its lineage with a reliable checkpoint, so the
-    fills over the wide rows run once for both.
+    readings are joined and cleaned once for both.
     """
     frame = repaired(tables, settings, usable=usable, columns_from=columns_from)
+    nothing = frame.df.select(F.lit("").alias("path"), F.lit("").alias("body")).where(F.lit(False))
     if not frame.names:
-        return frame.df.select(F.lit("").alias("path"), F.lit("").alias("body")).where(F.lit(False))
+        return nothing
     hours = rollups.hours_with_latest(frame).checkpoint(eager=True)
-    hourly = hourly_documents(rollups.hourly_means_of(hours, frame))
-    live = live_documents(rollups.live_state_of(hours, frame))
+    if columns_from is None:
+        shown = rollups.columns_with_readings(hours, frame)
+    else:  # at most one row per catalogue description
+        present = {row[0] for row in frame.present.collect()}
+        shown = [i for i, name in enumerate(frame.names) if name in present]
+    if not shown:
+        return nothing
+    hourly, live = documents_of_hours(hours, {i: frame.names[i] for i in shown})
     return serialize_documents(hourly, live, settings.root, settings.digits)

@@ -103,47 +103,10 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, schema_name: str, parti
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(schema_name).fields])
 
 
-def range_partitioned_copy(df: DataFrame, key: str, target: str, num_partitions: int | None = None) -> None:
+def range_partitioned_copy(df: DataFrame, key: str, target: str) -> None:
     """Write a table copy whose files each hold one contiguous range of the key.
 
-    Later scans filtered on the key then skip whole files and row groups.
+    Spark sizes the ranges by the data, up to the session's number of shuffle
+    partitions.  Later scans filtered on the key skip whole files and row groups.
     """
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    (df.repartitionByRange(n, F.col(key)).sortWithinPartitions(key)
-       .write.parquet(target))
-
-
-def key_bounds(df: DataFrame, key: str) -> tuple[int | None, int | None]:
-    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
-def range_scan(df: DataFrame, key: str, num_ranges: int, lower: int | None = None,
-               upper: int | None = None) -> DataFrame:
-    """The rows of df read as num_ranges slices of an integer key, like a partitioned JDBC read.
-
-    The slices are [lower + i * stride, lower + (i + 1) * stride), the first
-    open below and the last open above, and rows with a null key go with the
-    first, so together they hold every row exactly once.  On Parquet each
-    slice's predicate reaches the scan and skips row groups outside it.
-    """
-    if lower is None or upper is None:
-        lower, upper = key_bounds(df, key)
-    if lower is None or num_ranges <= 1 or upper <= lower:
-        return df
-    stride = max(1, -(-(int(upper) - int(lower) + 1) // int(num_ranges)))
-    col = F.col(key)
-    parts = []
-    for i in range(num_ranges):
-        lo, hi = int(lower) + i * stride, int(lower) + (i + 1) * stride
-        if i == 0:
-            cond = col.isNull() | (col < F.lit(hi))
-        elif i == num_ranges - 1:
-            cond = col >= F.lit(lo)
-        else:
-            cond = (col >= F.lit(lo)) & (col < F.lit(hi))
-        parts.append(df.where(cond))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    df.repartitionByRange(F.col(key)).sortWithinPartitions(key).write.parquet(target)
