@@ -141,13 +141,17 @@ def forward_fill(frame: SensorFrame, source: str = "v", target: str = "f") -> Se
     return frame.with_df(df)
 
 
-def apply_range_rules(frame: SensorFrame, source: str = "v", indices=None) -> SensorFrame:
+def apply_range_rules(frame: SensorFrame, source: str = "v", indices=None, value_of=lambda cell: cell,
+                      default: Column | None = None) -> SensorFrame:
     """Backward fill every column, then repair each ruled column against its range.
 
     Adds `_b{i}` (backward filled) for every column and `_r{i}` (final) for
     every column: repaired for ruled ones, equal to `_b{i}` otherwise.
-    indices limits the repair to some ruled columns.
+    indices limits the repair to some ruled columns.  Cells may be structs:
+    value_of then reads the number that the rules check, and default is the
+    cell used where there is no valid one.
     """
+    default = F.lit(float(frame.settings.default)) if default is None else default
     n = len(frame.names)
     ruled = [r for r in frame.ruled() if indices is None or r[0] in indices]
     t = F.col("devicetimestamp")
@@ -158,7 +162,7 @@ def apply_range_rules(frame: SensorFrame, source: str = "v", indices=None) -> Se
     for i, lo, hi in ruled:
         c = F.col(frame.col(i, source))
         aggs.append(F.max(F.when(c.isNotNull(), t)).alias(f"_lt{i}"))
-        aggs.append(F.max_by(c, F.when(_in_range(c, lo, hi), t)).alias(f"_li{i}"))
+        aggs.append(F.max_by(c, F.when(_in_range(value_of(c), lo, hi), t)).alias(f"_li{i}"))
     summary = _settle(frame.df.groupBy("devicename", "deviceid", frame.chunk).agg(*aggs), frame)
 
     # Carry-in of the backward fill: first value of the nearest later chunk.
@@ -172,7 +176,7 @@ def apply_range_rules(frame: SensorFrame, source: str = "v", indices=None) -> Se
     for i, lo, hi in ruled:
         trailing = F.col(f"_lt{i}").isNull() | (F.col(f"_lt{i}") < F.col("_last_t"))
         carry = F.col(f"_ca{i}")
-        lastb.append(F.when(trailing & carry.isNotNull() & _in_range(carry, lo, hi), carry)
+        lastb.append(F.when(trailing & carry.isNotNull() & _in_range(value_of(carry), lo, hi), carry)
                       .otherwise(F.col(f"_li{i}")).alias(f"_lb{i}"))
     summary = summary.select("*", *lastb)
     specs_b = [(f"_cb{i}", f"_lb{i}", "earlier") for i, _, _ in ruled]
@@ -194,9 +198,9 @@ def apply_range_rules(frame: SensorFrame, source: str = "v", indices=None) -> Se
         b = F.col(frame.col(i, "b"))
         if i in rules:
             lo, hi = rules[i]
-            valid = F.when(_in_range(b, lo, hi), b)
+            valid = F.when(_in_range(value_of(b), lo, hi), b)
             out.append(F.coalesce(F.last(valid, ignorenulls=True).over(wa), F.col(f"_cb{i}"),
-                                  F.lit(float(frame.settings.default))).alias(frame.col(i, "r")))
+                                  default).alias(frame.col(i, "r")))
         else:
             out.append(b.alias(frame.col(i, "r")))
     df = df.select(*base, *[frame.col(i, "b") for i in range(n)], *out)
