@@ -1,8 +1,10 @@
 """Passages that documents share, found by chaining common word runs and aligning along the chains.
 
 Seeds are hashed runs of words, thinned so that any stretch of SPACING of them
-keeps one.  Every seed points to the first document that has it, so a passage
-in very many documents costs each one a few anchors, not a pair with all others.
+keeps one.  Every seed points to the first document that has it, and to the
+earlier one in which the longest run of the same words follows if that run is
+longer.  So a passage in very many documents costs each one a few anchors, not
+a pair with all others, and is found even if older texts hold parts of it.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltwave.llm.textbytes import LOWER_CODES, mix, row_groups, shingles, span_hashes, utf8, word_spans
@@ -21,6 +23,8 @@ SEED_WORDS, SPACING = 5, 16
 GAP_COST = 0.05  # score lost per word between two anchors, against SEED_WORDS for an anchor
 MARGIN = SPACING + 2 * SEED_WORDS  # words around a chain in which a passage may still go on
 LONGEST_BREAK = 8  # words that may differ in one place
+FOLLOWING = np.array([0, 1, 2, 3, 5, 9, 16, 30, 46])  # cuts the words after a seed into eight groups, a byte of its key each
+LONG_RUN = 9  # common words after a seed that make a chain of it alone
 
 
 def _text_words(column: pa.Array) -> Iterator[np.ndarray]:
@@ -34,9 +38,12 @@ def _text_words(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(seed, doc_id, place): the smallest hash of every window of SPACING seeds."""
+    """(seed, following, doc_id, place): the smallest hash of every window of SPACING seeds.
+
+    The more words follow two equal seeds alike, the more leading bytes of ``following`` are equal.
+    """
     for batch in batches:
-        docs, seeds, places = [], [], []
+        docs, seeds, places, following = [], [], [], []
         for doc_id, words in zip(batch["doc_id"].to_pylist(), _text_words(batch["text"])):
             if len(words) < SEED_WORDS or doc_id is None:
                 continue
@@ -46,8 +53,74 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs.append(np.full(len(at), doc_id))
             seeds.append(runs[at].view(np.int64))
             places.append(at.astype(np.int32))
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words)])
+            groups = np.diff(sums[np.minimum(at[:, None] + SEED_WORDS + FOLLOWING, len(words))], axis=1)
+            following.append((mix(groups) >> np.uint64(56)).astype(np.uint8).view(">u8").ravel().astype(np.uint64).view(np.int64))
         if docs:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (seeds, docs, places)], names=["seed", "doc_id", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (seeds, following, docs, places)],
+                                             names=["seed", "following", "doc_id", "place"])
+
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, first_doc_id, place, other) of seeds sorted by seed, following, doc_id and place.
+
+    In this order the earlier document with the longest common run is the
+    nearest one with a smaller doc_id on either side.  ``waiting`` holds the
+    rows that have not met one on the right; their doc_ids ascend.
+    """
+    found: list[tuple[int, int, int, int]] = []
+    waiting: list[tuple] = []
+    seed = None
+
+    def alike(a: int, b: int) -> int:
+        return 8 - ((a ^ b).bit_length() + 7) // 8
+
+    def link(row: tuple, first: tuple, *nearest: tuple | None) -> None:
+        following, doc_id, place = row
+        least = alike(following, first[0]) if first[1] < doc_id else -1
+        if least >= 0:
+            found.append((doc_id, first[1], place, first[2]))
+        groups, _, other = max(((alike(following, n[0]), -n[1], n) for n in nearest if n), default=(-1, 0, None))
+        if groups > least:
+            found.append((doc_id, other[1], place, other[2]))
+            run = int(FOLLOWING[groups])
+            if run >= LONG_RUN:
+                found.append((doc_id, other[1], place + run, other[2] + run))
+
+    def close(least: int | None = None, right: tuple | None = None) -> None:
+        while waiting and (least is None or waiting[-1][0][1] > least):
+            row, first, left = waiting.pop()
+            link(row, first, left, right)
+
+    def taken() -> pa.RecordBatch:
+        columns = zip(*found) if found else [()] * 4
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+        batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "first_doc_id", "place", "other"])
+        found.clear()
+        return batch
+
+    for batch in batches:
+        unsigned = {"following", "first_following"}
+        columns = [np.asarray(batch[c]).view(np.uint64 if c in unsigned else batch[c].type.to_pandas_dtype()).tolist()
+                   for c in ("seed", "following", "doc_id", "place", "first_following", "first_doc_id", "first_place")]
+        for own, following, doc_id, place, *first in zip(*columns):
+            row = (following, doc_id, place)
+            if own != seed:
+                close()
+                seed, head = own, None
+            if head and head[0] == following and head[1] < doc_id:
+                link(row, first, head)  # no other can share more words
+                continue
+            if not head or head[0] != following:
+                head = row
+            close(doc_id, row)
+            left = waiting[-1] if waiting else None
+            if left:  # rows of the same document have the same nearest one before them
+                left = left[2] if left[0][1] == doc_id else left[0]
+            waiting.append((row, first, left))
+        yield taken()
+    close()
+    yield taken()
 
 
 def chain_anchors(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -141,15 +214,17 @@ def shared_passages(documents: DataFrame, least_words: int = 50, similarity: flo
     Places count words from 0; ``end`` is exclusive.  A passage has at least
     ``least_words`` words, of which ``similarity`` are equal in order.  Each is
     reported against the documents with the smallest doc_id that have its
-    seeds, which themselves stay free of it.  Null, blank and short texts share
+    seeds, which themselves stay free of it, and against earlier ones that share
+    longer runs of it.  Null, blank and short texts share
     nothing, nor do rows without a doc_id or with the same one.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    seeds = texts.mapInArrow(_seeds, "seed long, doc_id long, place int")
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
-    anchors = (seeds.join(first, "seed").where("doc_id != first.doc_id")
-               .groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id"))
-               .agg(F.collect_set(F.struct("place", F.col("first.place").alias("other"))).alias("anchors")).where(F.size("anchors") > 1))
+    seeds = texts.mapInArrow(_seeds, "seed long, following long, doc_id long, place int")
+    ordered = Window.partitionBy("seed").orderBy("following", "doc_id", "place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeated = (seeds.select("*", F.min(F.struct("doc_id", "place", "following")).over(ordered).alias("first"), F.max("doc_id").over(ordered).alias("last"))
+                .where("first.doc_id < last").select("seed", "following", "doc_id", "place", *[F.col(f"first.{c}").alias(f"first_{c}") for c in ("following", "doc_id", "place")]))
+    anchors = (repeated.mapInArrow(_anchors, "doc_id long, first_doc_id long, place int, other int").groupBy("doc_id", "first_doc_id")
+               .agg(F.collect_set(F.struct("place", "other")).alias("anchors")).where(F.size("anchors") > 1))
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -56,6 +56,14 @@ def test_a_shared_passage_is_found_and_cut(texts):
     assert left.keys() == {1, 2, 3, 4, 5} and left[2].split() == words(3, 30) + words(4, 30) and left[3] == " ".join(clean)
 
 
+def test_a_passage_is_found_whole_although_earlier_texts_hold_parts(texts):
+    passage, lines = words(10, 69), [words(20 + n, 12) for n in range(6)]
+    rows = [passage[:49], passage[20:], passage, passage, *lines, sum(lines, []), sum(lines, [])]
+    found = shared_passages(texts(*[" ".join(words(100 + n, 30) + r + words(200 + n, 30)) for n, r in enumerate(rows)])).collect()
+    assert {(4, 30, 99, 3, 30), (12, 30, 102, 11, 30)} <= {(r.doc_id, r.start, r.end, r.first_doc_id, r.first_start) for r in found}
+    assert {r.doc_id for r in found} == {4, 12}
+
+
 def test_toxic_texts_score_higher(spark, texts):
     # Made up for the test: "grumblefoot" stands for an insult.
     rows = [" ".join(words(n, 40) + ["grumblefoot"] * (n % 3 == 0)) for n in range(300)]
