@@ -1,7 +1,7 @@
 """Passages that documents share, found by chaining common word runs and aligning along the chains.
 
-Seeds are hashed runs of words, thinned so that any stretch of SPACING of them
-keeps one.  Every seed points to the first document that has it, and to the
+Seeds are hashed runs of words.  One in SHARE is kept, chosen by its hash alone,
+so that changed words nearby do not matter; any stretch of SPACING keeps one.  Every seed points to the first document that has it, and to the
 earlier one in which the longest run of the same words follows if that run is
 longer.  So a passage in very many documents costs each one a few anchors, not
 a pair with all others, and is found even if older texts hold parts of it.
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from siltwave.llm.textbytes import LOWER_CODES, mix, row_groups, shingles, span_hashes, utf8, word_spans
 
-SEED_WORDS, SPACING = 5, 16
-GAP_COST = 0.05  # score lost per word between two anchors, against SEED_WORDS for an anchor
-MARGIN = SPACING + 2 * SEED_WORDS  # words around a chain in which a passage may still go on
+SEED_WORDS, SHARE, SPACING = 3, 4, 16
+GAP_COST = 0.03  # score lost per word between two anchors, against SEED_WORDS for an anchor
+MARGIN = 50  # words around a chain in which a passage may still go on
 LONGEST_BREAK = 8  # words that may differ in one place
 FOLLOWING = np.array([0, 1, 2, 3, 5, 9, 16, 30, 46])  # cuts the words after a seed into eight groups, a byte of its key each
 LONG_RUN = 9  # common words after a seed that make a chain of it alone
@@ -38,7 +38,7 @@ def _text_words(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(seed, following, doc_id, place): the smallest hash of every window of SPACING seeds.
+    """(seed, following, doc_id, place): hashes in the lowest part of their range, and the smallest of every window of SPACING.
 
     The more words follow two equal seeds alike, the more leading bytes of ``following`` are equal.
     """
@@ -49,7 +49,9 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             runs = mix(shingles(words, SEED_WORDS))
             windows = np.lib.stride_tricks.sliding_window_view(runs, min(SPACING, len(runs)))
-            at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+            kept = runs < np.uint64((1 << 64) // SHARE)
+            kept[windows.argmin(axis=1) + np.arange(len(windows))] = True
+            at = np.flatnonzero(kept)
             docs.append(np.full(len(at), doc_id))
             seeds.append(runs[at].view(np.int64))
             places.append(at.astype(np.int32))
@@ -242,7 +244,13 @@ def shared_passages(documents: DataFrame, least_words: int = 50, similarity: flo
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [w[low:high].tobytes() for w, low, high in zip(_text_words(batch["text"]), batch["_low"].to_pylist(), batch["_high"].to_pylist())]
+            texts = batch["text"].fill_null("").dictionary_encode()  # a text comes once for each of its chains
+            rows, words = np.argsort(texts.indices, kind="stable"), [b""] * batch.num_rows
+            ends = np.cumsum(np.bincount(texts.indices, minlength=len(texts.dictionary)))
+            low, high = (np.asarray(batch[c]) for c in ("_low", "_high"))
+            for own, start, end in zip(_text_words(texts.dictionary), [0, *ends], ends):
+                for row in rows[start:end]:
+                    words[row] = own[low[row]:high[row]].tobytes()
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in [*keys, "own"]), pa.array(words, pa.binary())], names=[*keys, "own", "cut"])
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

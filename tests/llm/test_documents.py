@@ -64,6 +64,24 @@ def test_a_passage_is_found_whole_although_earlier_texts_hold_parts(texts):
     assert {r.doc_id for r in found} == {4, 12}
 
 
+@pytest.mark.parametrize("percent", [10, 15, 20])
+def test_passages_with_changed_words_are_found(texts, percent):
+    rows, expected = [], set()
+    for n in range(200):
+        passage, draws = words(1000 + n, 60), random.Random(n)
+        changed = list(passage)
+        places = range(4, 60, 5) if n % 10 == 0 and percent == 20 else draws.sample(range(1, 59), 60 * percent // 100)
+        for at in places:
+            changed[at] = f"new{at}"
+        rows += [words(3000 + n, 20) + passage + words(4000 + n, 20), words(5000 + n, 20) + changed + words(6000 + n, 20)]
+        # Brute force: the longest stretch along the passage with enough equal words.
+        equal = [a == b for a, b in zip(passage, changed)]
+        if any(sum(equal[a:b]) >= 0.8 * (b - a) for a in range(11) for b in range(a + 50, 61)):
+            expected.add((2 * n + 2, 2 * n + 1))
+    found = {(r.doc_id, r.first_doc_id) for r in shared_passages(texts(*map(" ".join, rows))).collect()}
+    assert found == expected
+
+
 def test_toxic_texts_score_higher(spark, texts):
     # Made up for the test: "grumblefoot" stands for an insult.
     rows = [" ".join(words(n, 40) + ["grumblefoot"] * (n % 3 == 0)) for n in range(300)]
