@@ -132,11 +132,12 @@ def exact_top_k(df: DataFrame, is_query: Column, k: int, scale: int = 1024,
                     [pa.array(top[0]), pa.array(top[1]), pa.array(top[2].astype(np.int64)),
                      pa.array(np.full(len(top[0]), row["part"], np.int32))], names=["query_id", "vec_id", "score", "part"])
 
-    vectors = usable_vectors(df, vec_id, vector).withColumn("size", F.size("vector"))
+    # A row that comes twice would take two of the k places, and a query that does, half of its own.
+    vectors = usable_vectors(df, vec_id, vector).distinct().withColumn("size", F.size("vector"))
     schema = "size int, part int, ids binary, cells binary"
     shards = vectors.sortWithinPartitions("size").mapInArrow(packed, schema)
     queries = df.where(is_query)
-    queries = usable_vectors(queries, vec_id, vector).withColumn("size", F.size("vector"))
+    queries = usable_vectors(queries, vec_id, vector).distinct().withColumn("size", F.size("vector"))
     # Fewer, fuller tiles: the query rows are a small part of every input split.
     slots = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (queries.repartition("size", F.pmod(F.xxhash64("vec_id"), F.lit(slots))).sortWithinPartitions("size")

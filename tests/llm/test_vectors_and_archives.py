@@ -21,6 +21,7 @@ def vectors(spark):
 
 def test_products_equal_brute_force(vectors):
     rows, table = vectors
+    table = table.unionByName(table.where("vec_id in (50, 51)"))  # rows that come twice count once
     cells = {i: [math.floor(1024 * x) for x in v] for i, v in rows}
     got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in exact_top_k(table, F.col("vec_id") % 50 == 0, 7).collect()}
     want = {}
