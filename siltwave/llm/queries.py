@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltwave.llm import encoding, near_duplicates, packing, passages, sharding, token_cache, toxicity, vectors, warc
+from siltwave.llm import encoding, lines, near_duplicates, packing, passages, sharding, token_cache, toxicity, vectors, warc
 from siltwave.sources.workspace import new_folder
 
 
@@ -75,3 +75,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = token_cache.count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), new_folder(spark, "token-counts"),
                                       _tokenizer("piece_bpe_32k.model"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document without the lines that ten documents or more have."""
+    kept = lines.drop_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
