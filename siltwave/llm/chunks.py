@@ -2,7 +2,7 @@
 
 Natural text repeats its words.  A text is cut where no token can cross, each
 distinct chunk is encoded once, and the texts' ids are gathered from the
-table with numpy.  Chunks are told apart by 64-bit hashes.
+table with numpy.  Chunks are found by 64-bit hashes, and their bytes compared.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return data[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
 
 
+def _room(array: np.ndarray, used: int, more: int) -> np.ndarray:
+    """The array, or a copy of its used part that has room for more."""
+    return array if used + more <= len(array) else np.concatenate([array[:used], np.empty(max(more, used), array.dtype)])
+
+
 def _row_starts(offsets: np.ndarray) -> np.ndarray:
     return np.unique(offsets[:-1][offsets[:-1] < offsets[1:]])
 
@@ -85,6 +90,8 @@ class ChunkTable:
         self.rows = np.zeros(len(self.slots), np.int32)
         self.starts, self.lengths = np.empty(0, np.int64), np.empty(0, np.int32)
         self.ids, self.used, self.chunks = np.empty(0, np.int32), 0, 0
+        self.spelling, self.spelled = np.empty(0, np.uint8), 0  # the chunks' own bytes
+        self.spelling_starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int32)
 
     def _walk(self, keys: np.ndarray, found: np.ndarray, new_rows: np.ndarray | None = None) -> None:
         """Set ``found`` to each key's row; put absent keys in free slots if ``new_rows`` has theirs."""
@@ -101,19 +108,30 @@ class ChunkTable:
             onward = ~hit & (held != 0)
             open_, at = open_[onward], (at[onward] + 1) % len(self.slots)
 
-    def _add(self, keys: np.ndarray, texts: list[str]) -> None:
-        ids, lengths = self.encode(texts)
-        if self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids[:self.used], np.empty(max(len(ids), self.used), np.int32)])
-        if self.chunks + len(keys) > len(self.starts):
-            more = max(len(keys), self.chunks)
-            self.starts, self.lengths = (np.concatenate([old[:self.chunks], np.empty(more, old.dtype)]) for old in (self.starts, self.lengths))
-        new = slice(self.chunks, self.chunks + len(keys))
+    def _append(self, texts: list[bytes]) -> np.ndarray:
+        """Encode chunks and return their rows."""
+        ids, lengths = self.encode([t.decode() for t in texts])
+        written, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts], np.int32)
+        self.ids, self.spelling = _room(self.ids, self.used, len(ids)), _room(self.spelling, self.spelled, len(written))
+        for name in ("starts", "lengths", "spelling_starts", "sizes"):
+            setattr(self, name, _room(getattr(self, name), self.chunks, len(texts)))
+        new = slice(self.chunks, self.chunks + len(texts))
         self.ids[self.used:self.used + len(ids)] = ids
+        self.spelling[self.spelled:self.spelled + len(written)] = written
         self.starts[new], self.lengths[new] = self.used + np.cumsum(lengths) - lengths, lengths
-        self.used += len(ids)
-        self._walk(keys, np.empty(len(keys), np.int32), np.arange(new.start, new.stop, dtype=np.int32))
-        self.chunks += len(keys)
+        self.spelling_starts[new], self.sizes[new] = self.spelled + np.cumsum(sizes) - sizes, sizes
+        self.used, self.spelled, self.chunks = self.used + len(ids), self.spelled + len(written), new.stop
+        return np.arange(new.start, new.stop, dtype=np.int32)
+
+    def _differ(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Chunks that only share the hash of the row found for them."""
+        other = self.sizes[found] != sizes
+        alike = np.flatnonzero(~other & (sizes > 0))
+        own, theirs = (gather(bytes_, at[alike], sizes[alike]) for bytes_, at in ((data, starts), (self.spelling, self.spelling_starts[found])))
+        if not np.array_equal(own, theirs):
+            ends = np.cumsum(sizes[alike])
+            other[alike] = np.add.reduceat((own != theirs).astype(np.int64), ends - sizes[alike]) > 0
+        return np.flatnonzero(other)
 
     def places(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every chunk its row in the table, and for every text its first chunk."""
@@ -129,10 +147,12 @@ class ChunkTable:
         absent = np.flatnonzero(found < 0)
         if len(absent):
             keys, first, every = np.unique(hashes[absent], return_index=True, return_inverse=True)
-            new = absent[first]
-            before = self.chunks
-            self._add(keys, [data[a:b].tobytes().decode() for a, b in zip(starts[new], ends[new])])
-            found[absent] = before + every
+            rows = self._append([data[a:b].tobytes() for a, b in zip(starts[absent[first]], ends[absent[first]])])
+            self._walk(keys, np.empty(len(keys), np.int32), rows)
+            found[absent] = rows[every]
+        differ = self._differ(data, starts, ends - starts, found)
+        if len(differ):
+            found[differ] = self._append([data[a:b].tobytes() for a, b in zip(starts[differ], ends[differ])])
         return found, np.searchsorted(cuts, offsets)
 
     def counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

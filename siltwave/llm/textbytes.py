@@ -1,17 +1,20 @@
 """Words and hashes of whole text columns, computed on Arrow buffers with numpy.
 
 A batch of texts is one array of UTF-8 bytes with row offsets.  Words are byte
-spans; a span's hash is a difference of prefix sums, so hashing costs a few
-vector operations per byte however many words there are.
+spans; a short span's hash is a difference of prefix sums, so hashing costs a
+few vector operations per byte however many words there are.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 STEP = 1 << 20  # bytes hashed at a time
+LONGEST_SUM = 64  # bytes of a span that is hashed by prefix sums
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WHITESPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
@@ -75,7 +78,11 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
-    """64-bit hashes of byte spans that are in ascending order."""
+    """64-bit hashes of byte spans that are in ascending order.
+
+    Some pairs of long spans have equal sums modulo a power of two whatever
+    the codes are, so long spans get a cryptographic hash each.
+    """
     found = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(starts):
@@ -88,6 +95,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
         low, high = starts[at:upto] - base, ends[at:upto] - base
         found[at:upto] = mix((sums[high] - sums[low]) * inverse[low])
         at = upto
+    for span in np.flatnonzero(ends - starts > LONGEST_SUM):
+        text = data[starts[span]:ends[span]].tobytes()
+        found[span] = int.from_bytes(hashlib.blake2b(text.lower() if codes is LOWER_CODES else text, digest_size=8).digest())
     return found
 
 

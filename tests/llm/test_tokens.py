@@ -9,7 +9,9 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from siltwave.llm import chunks
 from siltwave.llm.encoding import encode_documents
+from siltwave.llm.near_duplicates import near_duplicate_groups
 from siltwave.llm.packing import Bins, pack_documents, place_pieces
 from siltwave.llm.token_cache import count_tokens
 
@@ -63,6 +65,36 @@ def test_sequences_hold_every_id_once(texts, odd_texts, tokenizers_folder):
     assert max(sequences.values()) <= 64
 
 
+def opposite_words(length):
+    """Two words, each letter of one being the other letter in the second, in the Thue-Morse order that defeats sums of powers."""
+    bits = [bin(n).count("1") % 2 for n in range(length)]
+    return "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
+
+
+@pytest.mark.parametrize("length", [64, 1024, 4096])
+def test_long_words_are_told_apart(spark, texts, model, tokenizers_folder, scratch, length):
+    library, vocabulary = sentencepiece.SentencePieceProcessor(model_file=model), os.path.join(tokenizers_folder, "byte_bpe_50k.json")
+    pair = opposite_words(length)
+    documents = texts(*pair).coalesce(1)
+    ids = [library.encode(t) for t in pair]
+    assert [r.ids[:-1] for r in encode_documents(documents, model).orderBy("doc_id").collect()] == ids
+    assert [r.n_tokens for r in count_tokens(documents, f"{scratch}/cache", model).orderBy("doc_id").collect()] == [len(i) for i in ids]
+    packed = pack_documents(documents, vocabulary, capacity=4096).orderBy("doc_id").collect()
+    assert [np.frombuffer(r.ids, "<u4").tolist()[:-1] for r in packed] == [
+        e.ids for e in tokenizers.Tokenizer.from_file(vocabulary).encode_batch(list(pair), add_special_tokens=False)]
+    assert [r.kept for r in near_duplicate_groups(documents).orderBy("doc_id").collect()] == [True, True]
+
+
+def test_chunks_of_one_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(chunks, "span_hashes", lambda data, starts, ends: np.full(len(starts), 7, np.uint64))
+    table = chunks.ChunkTable(lambda texts: (np.array([ord(c) for t in texts for c in t], np.int32), np.array([len(t) for t in texts])),
+                              chunks.space_split_chunks)
+    for text in ("ab cd ab", "cd ef", "a"):
+        data = np.frombuffer(text.encode(), np.uint8)
+        (ids, places), = table.texts(data, np.array([0, len(data)]))
+        assert "".join(map(chr, ids)) == text.replace(" ", "") and places.tolist() == [0, len(ids)]
+
+
 def test_exchanges_empty_a_bin():
     bins = Bins(np.array([6, 2, 8, 4]), 10)
     bins.items, bins.room = [[0, 1], [2], [3]], [2, 2, 6]
