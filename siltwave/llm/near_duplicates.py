@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltwave.llm.components import connected_components
+from siltwave.llm.steps import settled
 from siltwave.llm.textbytes import LOWER_CODES, mix, row_groups, shingles, span_hashes, utf8, word_spans
 
 COORDINATES = 32
@@ -50,7 +51,7 @@ def _set_id(found: np.ndarray) -> int:
 
 
 def _sketches(documents: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, signature); the last two are null for a text without words."""
+    """(doc_id, text_hash, n_shingles, set_id, signature); the last two are null for a text without words."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, ids, signatures = [], [], []
@@ -60,11 +61,11 @@ def _sketches(documents: DataFrame, words: int) -> DataFrame:
                 signatures.append((mix(found) * _FACTORS[:, None] >> np.uint64(32)).min(axis=1).astype(np.uint32).view(np.int32)
                                   if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(signatures, pa.list_(pa.int32()))],
-                names=["doc_id", "n_shingles", "set_id", "signature"])
+                [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(signatures, pa.list_(pa.int32()))],
+                names=["doc_id", "text_hash", "n_shingles", "set_id", "signature"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sketched, "doc_id long, n_shingles long, set_id long, signature array<int>")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        sketched, "doc_id long, text_hash long, n_shingles long, set_id long, signature array<int>")
 
 
 def _matches(a: str, b: str) -> Column:
@@ -158,14 +159,14 @@ def _linkable(members: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) of every document.
+    """(doc_id, n_shingles, component_id, kept, text_hash) of every document.
 
     Two documents are linked if their sets of distinct ``words``-word shingles
     share at least ``percent`` per cent of their union; A to Z count as lower
     case, and a shorter text is one shingle.  component_id is the smallest
     doc_id that links lead to; ``kept`` marks it.  A null, empty or blank text
     has no shingles and is linked with nothing.  Rows that repeat a doc_id are
-    returned as often.
+    returned as often; text_hash, Spark's xxhash64 of the text, tells them apart.
 
     Equal sets count once.  Under every coordinate-value pair, each set is
     first compared with the most typical one only, so a large group of near
@@ -223,8 +224,12 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
               .select(F.col("own_set_id").alias("a"), F.col("set_id").alias("b")))
     more = to_leading.unionByName(_linked(across, members, percent))
 
-    component = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
-    placed = sketches.drop("signature").join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    return (placed.join(smallest, "component", "left").withColumn("component_id", F.coalesce("smallest", "doc_id"))
-            .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
+    # Groups and copies may be large: what is joined with them is written first, so that Spark can split them.
+    component = settled(connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id").join(sets.select("set_id", "doc_id"), "set_id"), "components")
+    smallest = settled(component.groupBy("component").agg(F.min("doc_id").alias("smallest")), "smallest")
+    linked = settled(component.join(smallest, "component").select("set_id", "smallest"), "linked")
+    copied = sketches.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("set_id is not null and copies > 1")
+    copied = settled(copied.select("set_id", "first"), "copied")
+    component_id = F.coalesce("smallest", "first", "doc_id")
+    return (sketches.join(linked, "set_id", "left").join(copied, "set_id", "left").withColumn("component_id", component_id)
+            .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"), "text_hash"))

@@ -98,7 +98,13 @@ class Bins:
         covers the difference.  Each step increases the sum of squared fills,
         so the search ends; bins that run empty are dropped.
         """
-        givers = sorted((b for b, r in enumerate(self.room) if r), key=lambda b: -self.room[b])
+        while self._pass():
+            pass
+
+    def _pass(self) -> bool:
+        """Let every underfull bin give once; whether any bin ran empty or full."""
+        open_before = sum(1 for b, r in enumerate(self.room) if r and self.items[b])
+        givers = sorted((b for b, r in enumerate(self.room) if r and self.items[b]), key=lambda b: -self.room[b])
         takers = {b: self._offers(b) for b in givers}
         for giver in givers:
             if takers.pop(giver, None) is None:
@@ -117,12 +123,19 @@ class Bins:
                             takers.pop(taker)
                         gained = True
                         break
+        return sum(1 for b, r in enumerate(self.room) if r and self.items[b]) < open_before
 
     def _offers(self, bin_: int) -> list[tuple[int, tuple[int, ...]]]:
-        """What a bin could give back: nothing, one item or two, by total size."""
-        items = self.items[bin_]
-        pairs = [(a, b) for n, a in enumerate(items) for b in items[n + 1:]] if len(items) <= 64 else []
-        return sorted((int(sum(self.sizes[i] for i in back)), back) for back in [(), *((i,) for i in items), *pairs])
+        """What a bin could give back: nothing, one item or two, by total size.
+
+        Items of one size are alike, and few different sizes fit in a bin.
+        """
+        alike: dict[int, list[int]] = {}
+        for item in self.items[bin_]:
+            alike.setdefault(int(self.sizes[item]), []).append(item)
+        some = [item for items in alike.values() for item in items[:2]]
+        pairs = [(a, b) for n, a in enumerate(some) for b in some[n + 1:]]
+        return sorted((int(sum(self.sizes[i] for i in back)), back) for back in [(), *((i,) for i in some), *pairs])
 
     def _best_exchange(self, giver: int, size: int, takers: dict) -> tuple[int, tuple[int, ...]] | None:
         """The exchange that moves most to a bin at least as full as the giver afterwards."""
@@ -181,5 +194,6 @@ def pack_documents(documents: DataFrame, vocabulary: str, capacity: int = 1024,
         return (group.drop_columns("part").append_column("sequence_id", pa.array(numbers * groups + number))
                 .append_column("offset", pa.array(offsets)))
 
-    return (pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    # Rows are numbered, as many may repeat a doc_id; the checkpoint keeps the numbers the same.
+    return (pieces.withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
             .groupBy("part").applyInArrow(packed, _PIECES + ", sequence_id long, offset long"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from siltwave.llm.steps import settled
 from siltwave.llm.textbytes import utf8
 from siltwave.llm.tokens import library_piece_table
 
@@ -57,5 +58,7 @@ def count_tokens(documents: DataFrame, cache: str, model: str) -> DataFrame:
     misses = keyed.join(known, "digest", "left_anti").groupBy("digest").agg(F.first("text").alias("text"))
     (misses.mapInArrow(counted, "digest binary, n_tokens long").withColumn("tokenizer", F.lit(version))
      .write.mode("append").parquet(cache))
+    # One text may be a large share of all rows; Spark splits it in a join with a written table only.
+    counts = settled(keyed.select("digest").distinct().join(cached_counts(spark, cache, version), "digest"), "counts")
     return (keyed.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest")
-            .join(cached_counts(spark, cache, version), "digest").select("doc_id", "n_bytes", "n_tokens"))
+            .join(counts, "digest").select("doc_id", "n_bytes", "n_tokens"))

@@ -103,11 +103,13 @@ def _train(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, terms: np.ndarr
     return ToxicityModel(terms, values[1:1 + size].astype(float), values[1 + size:].reshape(size, FACTORS).astype(float), float(values[0]))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, most_terms: int = TERMS) -> ToxicityModel:
     """Learn from about ``sample_rows`` documents that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    The sample is drawn by a hash of doc_id.  Terms are chosen by how much
-    oftener toxic texts have them.  Without labels of both kinds the model
+    The sample is drawn by a hash of doc_id.  The model keeps ``most_terms``
+    terms, chosen by how much oftener toxic texts have them from the 20 times
+    as many that are commonest in toxic texts.  Both numbers bound what the
+    driver holds, whatever the size of the tables.  Without labels of both kinds the model
     knows no terms and gives every text the share of toxic labels, or 0.
     """
     marks = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -130,7 +132,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
 
     least = max(2, round(0.004 * share * toxic_rows))
     common = (sample.where("toxic = 1").mapInArrow(terms, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
-              .where(F.col("texts") >= least).orderBy(F.desc("texts"), "term").limit(20 * TERMS).collect())
+              .where(F.col("texts") >= least).orderBy(F.desc("texts"), "term").limit(20 * most_terms).collect())
     known = np.sort(np.array([r["term"] for r in common], np.int64).astype(np.uint64))
     if not len(known):
         return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), np.zeros((1, FACTORS)), -5.0)
@@ -150,7 +152,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     row, term = np.repeat(np.arange(len(held)), [len(h) for h in held]), np.concatenate(held)
     rates = [(np.bincount(term[toxic[row] == kind], minlength=len(known)) + 0.5) / ((toxic == kind).sum() + 1) for kind in (True, False)]
     gain = np.abs(rates[0] - rates[1]) / np.sqrt(rates[0] + rates[1])
-    chosen = np.sort(np.argsort(-gain, kind="stable")[:TERMS])
+    chosen = np.sort(np.argsort(-gain, kind="stable")[:most_terms])
     place = np.full(len(known), -1)
     place[chosen] = np.arange(len(chosen))
     used = place[term] >= 0
