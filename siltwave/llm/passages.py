@@ -1,9 +1,9 @@
 """Passages that documents share, found by chaining common word runs and aligning along the chains.
 
-Seeds are hashed runs of words.  One in SHARE is kept, chosen by its hash alone,
-so that changed words nearby do not matter; any stretch of SPACING keeps one.  Every seed points to the first document that has it, and to the
-earlier one in which the longest run of the same words follows if that run is
-longer.  So a passage in very many documents costs each one a few anchors, not
+Seeds are hashed runs of words.  One in SHARE is kept, chosen by its hash
+alone, so that changed words nearby do not matter; any stretch of SPACING keeps
+one.  Every seed points to the first document that has it, and to the earlier
+one in which the longest run of the same words follows if that run is longer.  So a passage in very many documents costs each one a few anchors, not
 a pair with all others, and is found even if older texts hold parts of it.
 """
 
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from siltwave.llm.steps import few_rows, settled, unused
 from siltwave.llm.textbytes import LOWER_CODES, mix, row_groups, shingles, span_hashes, utf8, word_spans
 
 SEED_WORDS, SHARE, SPACING = 3, 4, 16
@@ -42,7 +43,7 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     The more words follow two equal seeds alike, the more leading bytes of ``following`` are equal.
     """
-    for batch in batches:
+    for batch in few_rows(batches):
         docs, seeds, places, following = [], [], [], []
         for doc_id, words in zip(batch["doc_id"].to_pylist(), _text_words(batch["text"])):
             if len(words) < SEED_WORDS or doc_id is None:
@@ -240,10 +241,10 @@ def shared_passages(documents: DataFrame, least_words: int = 50, similarity: flo
             yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], t) for n, t in enumerate(types)],
                                              names=["doc_id", "first_doc_id", "low", "high", "first_low", "first_high", "chain"])
 
-    chains = anchors.mapInArrow(chained, "doc_id long, first_doc_id long, low int, high int, first_low int, first_high int, chain binary").checkpoint()
+    chains = settled(anchors.mapInArrow(chained, "doc_id long, first_doc_id long, low int, high int, first_low int, first_high int, chain binary"), "chains")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = batch["text"].fill_null("").dictionary_encode()  # a text comes once for each of its chains
             rows, words = np.argsort(texts.indices, kind="stable"), [b""] * batch.num_rows
             ends = np.cumsum(np.bincount(texts.indices, minlength=len(texts.dictionary)))
@@ -254,7 +255,7 @@ def shared_passages(documents: DataFrame, least_words: int = 50, similarity: flo
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in [*keys, "own"]), pa.array(words, pa.binary())], names=[*keys, "own", "cut"])
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = []
             for r in batch.to_pylist():
                 chain = np.frombuffer(r["chain"], np.int32).reshape(-1, 2) - [r["low"], r["first_low"]]
@@ -282,13 +283,13 @@ def cut_passages(documents: DataFrame, found: DataFrame) -> DataFrame:
     White space before a cut stays, all other text is unchanged.  A document
     that loses its last word is dropped; one that had none is kept.
     """
-    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    columns = documents.columns
+    columns, listed = documents.columns, unused(documents, "spans")
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias(listed))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             texts, stays = batch["text"].to_pylist(), np.ones(batch.num_rows, bool)
-            for row, spans in enumerate(batch["_spans"].to_pylist()):
+            for row, spans in enumerate(batch[listed].to_pylist()):
                 if not spans or texts[row] is None:
                     continue
                 data, offsets = utf8(pa.array([texts[row]]))
@@ -303,4 +304,4 @@ def cut_passages(documents: DataFrame, found: DataFrame) -> DataFrame:
             out = [pa.array(texts, pa.string()) if c == "text" else batch[c] for c in columns]
             yield pa.RecordBatch.from_arrays(out, names=columns).filter(pa.array(stays))
 
-    return documents.join(spans, "doc_id", "left").select(*columns, "_spans").mapInArrow(kept, documents.schema)
+    return documents.join(spans, "doc_id", "left").select(*columns, listed).mapInArrow(kept, documents.schema)
