@@ -37,9 +37,12 @@ def live_state(tables: SourceTables, settings: Settings = Settings(), usable: Da
 
 
 def documents(tables: SourceTables, settings: Settings = Settings(), usable: DataFrame | None = None,
-              columns_from: DataFrame | None = None) -> DataFrame:
+              columns_from: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
     """(path, body) of every hourly and live document the tables produce.
 
+    only, when given, lists the (deviceid, hourly_interval) to publish; live
+    documents are then taken from these hours.
+
     Both kinds come from one per-device-hour table of means and latest rows,
     computed once and cut from its lineage with a reliable checkpoint, so the
     readings are joined and cleaned once for both.
@@ -48,7 +51,10 @@ def documents(tables: SourceTables, settings: Settings = Settings(), usable: Dat
     nothing = frame.df.select(F.lit("").alias("path"), F.lit("").alias("body")).where(F.lit(False))
     if not frame.names:
         return nothing
-    hours = rollups.hours_with_latest(frame).checkpoint(eager=True)
+    hours = rollups.hours_with_latest(frame)
+    if only is not None:
+        hours = hours.join(only, ["deviceid", "hourly_interval"], "left_semi")
+    hours = hours.checkpoint(eager=True)
     if columns_from is None:
         shown = rollups.columns_with_readings(hours, frame)
     else:  # at most one row per catalogue description

@@ -56,6 +56,9 @@ class SourceTables:
     def with_sensordata(self, sensordata: DataFrame) -> "SourceTables":
         return SourceTables(self.devices, self.sensors, self.devicedata, sensordata)
 
+    def with_devicedata(self, devicedata: DataFrame) -> "SourceTables":
+        return SourceTables(self.devices, self.sensors, devicedata, self.sensordata)
+
 
 def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str,
                 properties: dict | None = None) -> tuple[int | None, int | None]:
