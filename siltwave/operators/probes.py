@@ -28,7 +28,8 @@ def fault_episodes(cells: DataFrame, rules) -> DataFrame:
     ruled = _masked(cells.where(F.col("sensordescription").isin([name for name, _, _ in rules])), rules)
     ruled = ruled.withColumn("_ok", F.when(F.col("_valid").isNotNull(), F.col("devicetimestamp")))
     hour = [*SERIES, "hourly_interval"]
-    later_hours = Window.partitionBy(*SERIES).orderBy("hourly_interval").rowsBetween(1, Window.unboundedFollowing)
+    # Backwards in time, as a frame that looks ahead costs the square of its rows.
+    later_hours = Window.partitionBy(*SERIES).orderBy(F.desc("hourly_interval")).rowsBetween(Window.unboundedPreceding, -1)
     next_hours = (ruled.groupBy(*hour).agg(F.min("_ok").alias("_first"))
                        .select(*hour, F.min("_first").over(later_hours).alias("_later")))
     rest_of_hour = Window.partitionBy(*hour).orderBy(F.desc("devicetimestamp"))

@@ -115,12 +115,12 @@ def rejected_readings(tables: SourceTables) -> DataFrame:
 
 def classify_rejects(sensordata: DataFrame, tables: SourceTables) -> DataFrame:
     """Reasons for the given readings against the dimension and message tables (also used on streams)."""
-    msgs = tables.devicedata.select("dataid", "deviceid", "devicetimestamp", F.lit(True).alias("_has_msg"))
     sens = tables.sensors.select("sensorid", "sensordescription", F.lit(True).alias("_has_sensor"))
     devs = tables.devices.select("deviceid", "devicename", F.lit(True).alias("_has_device"))
-    df = (sensordata.join(msgs, "dataid", "left")
-                    .join(sens, "sensorid", "left")
-                    .join(devs, "deviceid", "left"))
+    # Devices meet the messages first: readings without a message have no device id to be dealt by.
+    msgs = (tables.devicedata.select("dataid", "deviceid", "devicetimestamp", F.lit(True).alias("_has_msg"))
+            .join(devs, "deviceid", "left").drop("deviceid"))
+    df = sensordata.join(msgs, "dataid", "left").join(sens, "sensorid", "left")
     reason = (F.when(F.col("_has_msg").isNull(), "no_message")
                .when(F.col("_has_sensor").isNull(), "unknown_sensor")
                .when(F.col("_has_device").isNull(), "no_device")
