@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltwave.llm.components import connected_components
-from siltwave.llm.steps import settled
+from siltwave.llm.steps import few_rows, settled
 from siltwave.llm.textbytes import LOWER_CODES, mix, row_groups, shingles, span_hashes, utf8, word_spans
 
 COORDINATES = 32
@@ -53,7 +53,7 @@ def _set_id(found: np.ndarray) -> int:
 def _sketches(documents: DataFrame, words: int) -> DataFrame:
     """(doc_id, text_hash, n_shingles, set_id, signature); the last two are null for a text without words."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sizes, ids, signatures = [], [], []
             for found in shingle_sets(batch["text"], words):
                 sizes.append(len(found))
@@ -92,7 +92,7 @@ def _postings(sets: DataFrame, least: int) -> DataFrame:
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             keep = []
             for left, right in zip(batch["left"], batch["right"]):
                 left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
@@ -181,7 +181,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     prefixes = _postings(sets, least).join(sets, "set_id").checkpoint()
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             found = list(shingle_sets(batch["text"], words))
             ids = pa.array([_set_id(f) if len(f) else None for f in found], pa.int64())
             yield pa.RecordBatch.from_arrays([ids, pa.array([f.tobytes() for f in found], pa.binary())], names=["set_id", "shingles"])

@@ -112,7 +112,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mix(runs)
 
 
-def row_groups(offsets: np.ndarray, limit: int = 4 * STEP):
+def row_groups(offsets: np.ndarray, limit: int = STEP):
     """Consecutive row ranges of at most ``limit`` bytes (or a single longer row)."""
     at, rows = 0, len(offsets) - 1
     while at < rows:

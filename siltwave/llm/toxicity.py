@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from siltwave.llm.steps import few_rows
 from siltwave.llm.textbytes import LOWER_CODES, mix, row_groups, span_hashes, utf8, word_spans
 
 PREFIXES = (4, 5, 6)  # bytes of a word's beginning, which inflected forms share
@@ -168,7 +169,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "to
     names = [c for c in documents.columns if c != column]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             data, offsets = utf8(batch["text"])
             scores = [np.empty(0)]
             for low, high in row_groups(offsets):
