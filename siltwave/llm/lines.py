@@ -53,7 +53,8 @@ def drop_repeated_lines(documents: DataFrame, least_documents: int = 10, least_c
     """
     spark, folder = documents.sparkSession, new_folder(documents.sparkSession, "repeated-lines")
     text = F.coalesce("text", F.lit(""))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.substring(F.unhex(F.sha2(text, 256)), 1, 16).alias("text_digest"), text.alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
+                             F.substring(F.unhex(F.sha2(text, 256)), 1, 16).alias("text_digest"), text.alias("text"))
     lines = texts.mapInArrow(_keyed(least_characters), "doc_id long, text_digest binary, place int, key binary")
 
     (lines.select("key", "doc_id").distinct().groupBy("key").count().where(F.col("count") >= least_documents)
@@ -62,7 +63,8 @@ def drop_repeated_lines(documents: DataFrame, least_documents: int = 10, least_c
      .agg(F.collect_set("place").alias("dropped")).write.parquet(f"{folder}/places"))
 
     places = spark.read.parquet(f"{folder}/places").toDF("_doc_id", "_digest", "dropped")
-    placed = texts.select("doc_id", "text_digest", F.split("text", "\n").alias("lines")).join(places, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_digest") == F.col("_digest")), "left")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_digest") == F.col("_digest"))
+    placed = texts.select("doc_id", "text_digest", F.split("text", "\n").alias("lines")).join(places, same, "left")
     every = F.sequence(F.lit(0), F.size("lines") - 1)
     kept = F.transform(F.array_except(every, "dropped"), lambda place: F.get("lines", place))
     return placed.select("doc_id", F.array_join(F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(kept), "\n").alias("text"),
