@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["devices", "sensors", "devicedata", "sensordata", "published"]
-MODULES = ["basics", "readings", "cleaning", "rollups", "audits", "publishing", "streams", "probes"]
+MODULES = ["basics", "readings", "cleaning", "rollups", "audits", "publishing", "streams", "probes", "analysis"]
 
 
 def queries_with_sql():
