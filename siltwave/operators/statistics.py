@@ -1,16 +1,18 @@
-"""Statistics over the history of all sensors: how they move together and which values are usual."""
+"""Statistics over the history of all sensors: how they move together, which values are usual and what comes next."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltwave.functions.timefmt import day_bucket, ntz_literal
 from siltwave.operators.readings import range_mask_column
 from siltwave.operators.scan import ordered_scan
 from siltwave.operators.wide import pivot_first
 
 FENCE = 3  # interquartile ranges between a quartile and the end of the suggested range
 TOLERANCE = 1e-9  # relative distance from a bound that still counts as inside
+TAIL = 0.05  # share of daily levels expected below, and above, a forecast's range
 
 
 def _finite(cells: DataFrame) -> DataFrame:
@@ -69,3 +71,33 @@ def suggested_ranges(usable: DataFrame) -> DataFrame:
     above = F.col("value") > F.col("high") + TOLERANCE * F.abs("high")
     return (placed.join(F.broadcast(ranges), "sensordescription").groupBy("sensordescription", "readings", "low", "high")
             .agg(F.sum(F.when(below | above, F.col("cells")).otherwise(0)).alias("outside")))
+
+
+def sensor_forecast(usable: DataFrame, rules, start, days: int = 7) -> DataFrame:
+    """Expected daily level of every sensor of every device for ``days`` days from ``start``, from earlier days alone.
+
+    A level is the mean of a day's valid cells.  The forecast is the median of
+    the earlier levels, so that single spikes do not move it.  If days are
+    alike, the next of n levels falls between two of them, k places apart in
+    their order, with a chance of k / (n + 1); the range ends at the places
+    that leave TAIL on either side.  A series too short for that takes the usual
+    deviations of the same sensor on other devices, but at least its own span.
+    """
+    earlier = usable.where(F.col("devicetimestamp") < ntz_literal(start))
+    levels = (valid_cells(earlier, rules).groupBy("deviceid", "sensordescription", day_bucket("devicetimestamp").alias("day"))
+              .agg(F.avg("value").alias("level")))
+    # A series holds one level a day.
+    series = (levels.groupBy("deviceid", "sensordescription")
+              .agg(F.array_sort(F.collect_list("level")).alias("levels"), F.median("level").alias("forecast"))
+              .withColumn("n", F.size("levels")).withColumn("long", F.floor((F.col("n") + 1) * TAIL) >= 1))
+    deviation = F.explode(F.transform("levels", lambda level: level - F.col("forecast"))).alias("deviation")
+    usual = (series.where("long").select("sensordescription", deviation).groupBy("sensordescription")
+             .agg(F.percentile_approx("deviation", [TAIL, 1 - TAIL]).alias("usual")))
+    place = F.when(F.col("long"), F.floor((F.col("n") + 1) * TAIL)).otherwise(1).cast("int")
+    own = [F.element_at("levels", place), F.element_at("levels", -place)]
+    other = [F.when(~F.col("long"), F.col("forecast") + F.get("usual", F.lit(side))) for side in (0, 1)]
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("ahead")
+    return (series.join(usual, "sensordescription", "left")
+            .select("deviceid", "sensordescription", "forecast", F.least(own[0], other[0]).alias("low"), F.greatest(own[1], other[1]).alias("high"), ahead)
+            .select("deviceid", "sensordescription", (day_bucket(ntz_literal(start)) + F.make_dt_interval(days=F.col("ahead"))).alias("day"),
+                    "forecast", "low", "high"))

@@ -1,4 +1,4 @@
-"""Analysis of all devices' sensors: correlations and usual ranges."""
+"""Analysis of all devices' sensors: correlations, usual ranges and forecasts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from siltwave.operators.readings import usable_readings
 from siltwave.queries.sql_parts import RULES_CTE, usable_ctes
 from siltwave.sources.tables import SourceTables
 
+FORECAST_START = "2025-05-25 00:00:00"
+
 
 def _all_readings(spark, folder):
     return usable_readings(SourceTables.from_parquet(spark, folder), Settings(devices=None))
@@ -40,3 +42,8 @@ ranges AS (SELECT sensordescription, n, q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3
 SELECT sensordescription, r.n AS readings, low, high,
        count(*) FILTER (WHERE value < low - 1e-9 * abs(low) OR value > high + 1e-9 * abs(high)) AS outside
 FROM placed JOIN ranges r USING (sensordescription) GROUP BY ALL"""
+
+
+def sensor_forecast(spark, folder, start=FORECAST_START):
+    """Every device's daily sensor levels for a week, each with a range that holds nine of ten, to plan watering and fertilising."""
+    return statistics.sensor_forecast(_all_readings(spark, folder), RANGE_RULES, start)

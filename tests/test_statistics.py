@@ -1,7 +1,12 @@
+import datetime as dt
+
 from fixtures import HUM, PH, TEMP, make_tables, t
+from pyspark.sql import functions as F
 from siltwave.config import RANGE_RULES, Settings
 from siltwave.operators import statistics
 from siltwave.operators.readings import usable_readings
+from siltwave.queries import analysis
+from siltwave.sources.tables import SourceTables
 
 INF = float("inf")
 
@@ -32,3 +37,28 @@ def test_no_readings(spark):
     empty = readings(spark, [(1.0, 1.0, 1.0)]).where("false")
     assert statistics.sensor_correlations(empty, RANGE_RULES).isEmpty()
     assert statistics.suggested_ranges(empty).isEmpty()
+    assert statistics.sensor_forecast(empty, RANGE_RULES, "2024-01-05").isEmpty()
+
+
+def test_forecast_of_short_series(spark):
+    # Made-up levels 4, 6 and 9 on three days; the reading on the first day of the forecast must not count.
+    messages = [(n, 20, t(1, 0, day=n)) for n in range(1, 5)]
+    tables = make_tables(spark, [(20, "Bed")], [(1, PH)], messages, [(1, 1, 9.0), (2, 1, 4.0), (3, 1, 6.0), (4, 1, 1.0)])
+    got = statistics.sensor_forecast(usable_readings(tables, Settings(devices=None)), RANGE_RULES, "2024-01-04", days=2)
+    assert sorted(tuple(r) for r in got.collect()) == [(20, PH, dt.datetime(2024, 1, d), 6.0, 4.0, 9.0) for d in (4, 5)]
+
+
+def test_forecast_against_the_days_that_followed(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    forecast = analysis.sensor_forecast(spark, folder).toPandas()
+    assert forecast.notna().all(axis=None) and (forecast.low <= forecast.forecast).all() and (forecast.forecast <= forecast.high).all()
+    usable = usable_readings(SourceTables.from_parquet(spark, folder), Settings(devices=None))
+    levels = (statistics.valid_cells(usable, RANGE_RULES).groupBy("deviceid", "sensordescription", F.date_trunc("day", "devicetimestamp").cast("timestamp_ntz").alias("day"))
+              .agg(F.avg("value").alias("level")).toPandas())
+    earlier = levels[levels.day < analysis.FORECAST_START].groupby(["deviceid", "sensordescription"])["level"].mean().rename("mean")
+    held_out = forecast.merge(levels).merge(earlier.reset_index())
+    assert len(held_out) >= 400 and 0.84 <= held_out.level.between(held_out.low, held_out.high).mean() <= 0.96
+    errors = held_out.assign(own=(held_out.level - held_out.forecast).abs(), plain=(held_out.level - held_out["mean"]).abs())
+    by_sensor = errors.groupby("sensordescription").agg(own=("own", "mean"), plain=("plain", "mean"), rows=("own", "size"))
+    common = by_sensor[by_sensor.rows >= 60]
+    assert len(common) and (common.own <= 1.1 * common.plain).all()
