@@ -21,15 +21,15 @@ LONG_COLUMNS = ["devicename", "deviceid", "sensordescription", "value", "devicet
 REQUIRED = ["devicename", "devicetimestamp", "sensordescription", "value"]
 
 
-def _fresh(df: DataFrame) -> list[str]:
-    """A ``fresh`` column, which marks newly arrived rows, is carried along where there is one."""
-    return ["fresh"] if "fresh" in df.columns else []
+def _arrival(df: DataFrame) -> list[str]:
+    """Columns that tell newly arrived rows (``fresh``) or the time of arrival (``arrived``) are carried along where there are any."""
+    return [c for c in ("fresh", "arrived") if c in df.columns]
 
 
 def join_sensors(sensordata: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each reading with its sensor description; unknown sensor ids drop out."""
     return (sensordata.join(sensors.select("sensorid", "sensordescription"), "sensorid", "inner")
-            .select("readingid", "dataid", "sensorid", "value", "sensordescription", *_fresh(sensordata)))
+            .select("readingid", "dataid", "sensorid", "value", "sensordescription", *_arrival(sensordata)))
 
 
 def join_devicedata(sensordata: DataFrame, devicedata: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def join_devicedata(sensordata: DataFrame, devicedata: DataFrame) -> DataFrame:
 def join_devices(devicedata: DataFrame, devices: DataFrame) -> DataFrame:
     """Each message with its device's name; unknown and null device ids drop out."""
     return (devicedata.join(devices.select("deviceid", "devicename"), "deviceid", "inner")
-            .select("dataid", "deviceid", "devicetimestamp", "devicename", *_fresh(devicedata)))
+            .select("dataid", "deviceid", "devicetimestamp", "devicename", *_arrival(devicedata)))
 
 
 def project_readings(tables: SourceTables) -> DataFrame:
@@ -51,7 +51,7 @@ def project_readings(tables: SourceTables) -> DataFrame:
     joined = readings.join(messages, "dataid", "inner")
     return joined.select(
         "devicename", "deviceid", "sensordescription",
-        nan_to_null("value").alias("value"), "devicetimestamp", "readingid", *_fresh(joined))
+        nan_to_null("value").alias("value"), "devicetimestamp", "readingid", *_arrival(joined))
 
 
 def device_filter(df: DataFrame, ids=DEFAULT_DEVICES) -> DataFrame:

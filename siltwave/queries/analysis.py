@@ -1,10 +1,12 @@
-"""Analysis of all devices' sensors: correlations, usual ranges and forecasts."""
+"""Analysis of the sensors: correlations, usual ranges, forecasts, and how late messages revised the hourly means."""
 
 from __future__ import annotations
 
 from siltwave.config import RANGE_RULES, Settings
-from siltwave.operators import statistics
+from siltwave.functions.timefmt import shift_timestamp
+from siltwave.operators import hindsight, statistics
 from siltwave.operators.readings import usable_readings
+from siltwave.operators.wide import catalogue_descriptions
 from siltwave.queries.sql_parts import RULES_CTE, usable_ctes
 from siltwave.sources.tables import SourceTables
 
@@ -47,3 +49,10 @@ FROM placed JOIN ranges r USING (sensordescription) GROUP BY ALL"""
 def sensor_forecast(spark, folder, start=FORECAST_START):
     """Every device's daily sensor levels for a week, each with a range that holds nine of ten, to plan watering and fertilising."""
     return statistics.sensor_forecast(_all_readings(spark, folder), RANGE_RULES, start)
+
+
+def revised_hours(spark, folder):
+    """Each hourly mean as it stood when its hour closed and as it is now, to tell how far fresh figures can be trusted."""
+    tables = SourceTables.from_parquet(spark, folder)
+    arrived = tables.devicedata.withColumn("arrived", shift_timestamp("receivedat"))
+    return hindsight.revised_hours(usable_readings(tables.with_devicedata(arrived)), catalogue_descriptions(tables.sensors))
