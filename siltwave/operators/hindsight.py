@@ -74,14 +74,22 @@ def _number(hour: Column) -> Column:
     return F.datediff(hour.cast("date"), F.lit("0001-01-01").cast("date")).cast("long") * 24 + F.hour(hour)
 
 
+def _levels(blocks) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.lit(LEVELS)), blocks)
+
+
+def _block(number: Column, level: Column) -> Column:
+    return F.struct(level.alias("level"), F.call_function("shiftright", number, level).alias("block"))
+
+
 def _blocks(first: Column, end: Column) -> Column:
     """The fewest aligned blocks of 2^level hours that make up the hours from first until before end."""
-    found = []
-    for level in range(LEVELS + 1):
-        low, high = F.shiftright(first + F.lit((1 << level) - 1), level), F.shiftright(end, level)
-        found += [F.when((low < high) & (low % 2 == 1), F.struct(F.lit(level).alias("level"), low.alias("block"))),
-                  F.when((low < high) & (high % 2 == 1), F.struct(F.lit(level).alias("level"), (high - 1).alias("block")))]
-    return F.array_compact(F.array(*found))
+    def at(level):
+        low = _block(first + F.call_function("shiftleft", F.lit(1), level) - 1, level)
+        high, before = _block(end, level), _block(end - F.call_function("shiftleft", F.lit(1), level), level)
+        inside = low["block"] < high["block"]
+        return F.array(F.when(inside & (low["block"] % 2 == 1), low), F.when(inside & (high["block"] % 2 == 1), before))
+    return F.array_compact(F.flatten(_levels(at)))
 
 
 def _for_a_while(versions: DataFrame, settings: Settings, wanted: DataFrame) -> DataFrame:
@@ -97,12 +105,13 @@ def _for_a_while(versions: DataFrame, settings: Settings, wanted: DataFrame) ->
             "struct<devicetimestamp:timestamp_ntz,value:double>").alias("later")))
     ahead = F.struct(F.col("since").alias("first"), F.least(hour, "until").alias("end"), F.lit(None).cast(
         "struct<devicetimestamp:timestamp_ntz,value:double>").alias("earlier"), cell.alias("later"))
-    spans = versions.select(*SERIES, F.inline(F.array_compact(F.array(replaced, ahead)))).where("first < end")
-    blocks = (spans.select(*SERIES, "earlier", "later", F.inline(_blocks(_number(F.col("first")), _number(F.col("end")))))
+    spans = (versions.select(*SERIES, F.inline(F.array_compact(F.array(replaced, ahead)))).where("first < end")
+             .groupBy(*SERIES, _number(F.col("first")).alias("first"), _number(F.col("end")).alias("end"))
+             .agg(F.max("earlier").alias("earlier"), F.min("later").alias("later")))
+    blocks = (spans.select(*SERIES, "earlier", "later", F.inline(_blocks(F.col("first"), F.col("end"))))
               .groupBy(*SERIES, "level", "block").agg(F.max("earlier").alias("earlier"), F.min("later").alias("later")))
     number = _number(hour)
-    levels = F.array(*[F.struct(F.lit(k).alias("level"), F.shiftright(number, k).alias("block")) for k in range(LEVELS + 1)])
-    return (wanted.select(*HOUR, F.inline(levels)).join(blocks, ["deviceid", "level", "block"])
+    return (wanted.select(*HOUR, F.inline(_levels(lambda level: _block(number, level)))).join(blocks, ["deviceid", "level", "block"])
             .groupBy(*HOUR, "sensordescription").agg(F.max("earlier").alias("earlier"), F.min("later").alias("later")))
 
 
@@ -138,9 +147,10 @@ def revised_hours(usable: DataFrame, names: tuple[str, ...], settings: Settings
 
     usable: complete readings with the shifted time of arrival in ``arrived``;
     names: the catalogue's descriptions.  mean_at_close is null where the hour
-    had no rows at its close, or the sensor no reading on any device.
+    had no rows at its close, or the sensor no reading on any device.  The
+    versions are computed once, into a reliable checkpoint.
     """
-    versions = cell_versions(usable)
+    versions = cell_versions(usable).checkpoint()
     rows = versions.where("until is null").groupBy("devicename", *HOUR).agg(F.count_distinct("devicetimestamp").alias("rows"))
     known = versions.groupBy("sensordescription").agg(F.min("since").alias("known"))  # at most one row per description
     columns = F.array(*[F.lit(n) for n in names]).cast("array<string>")
