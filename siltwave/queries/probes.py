@@ -5,14 +5,14 @@ from __future__ import annotations
 from siltwave.config import RANGE_RULES, Settings
 from siltwave.operators import history, lineage, probes
 from siltwave.operators.readings import usable_readings
-from siltwave.operators.wide import pivot_first
+from siltwave.operators.wide import pivot_by_hour
 from siltwave.queries.sql_parts import AHEAD, BEHIND, RULES_CTE, filled_ctes, usable_ctes
 from siltwave.sources.tables import SourceTables, read_parquet_table
 from siltwave.sources.workspace import new_folder
 
 
 def _all_cells(spark, folder):
-    return pivot_first(usable_readings(SourceTables.from_parquet(spark, folder), Settings(devices=None)))
+    return pivot_by_hour(usable_readings(SourceTables.from_parquet(spark, folder), Settings(devices=None)))
 
 
 def fault_episodes(spark, folder):

@@ -4,7 +4,7 @@ from fixtures import HUM, PH, make_tables, t
 from siltwave.config import RANGE_RULES, Settings
 from siltwave.operators import history, lineage, probes
 from siltwave.operators.readings import usable_readings
-from siltwave.operators.wide import pivot_first
+from siltwave.operators.wide import pivot_by_hour, pivot_first
 from siltwave.sources.tables import SCHEMAS
 
 EVERY = Settings(devices=None)
@@ -37,6 +37,19 @@ def test_calibration_against_the_median(spark):
     assert got == {1: (2, 0.0, 0.0), 2: (2, 0.0, 0.0), 3: (2, 2.5, 24.0)}
 
 
+def plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_hourly_levels_need_no_shuffle_of_their_own(spark, capsys):
+    usable = usable_readings(make_tables(spark, [(20, "Bed")], [(1, PH)], [(1, 20, t(1, 0))], [(1, 1, 9.0)]), EVERY)
+    made = pivot_by_hour(usable)
+    # One shuffle compares the devices of an hour, one the hours of a device.
+    assert plan(probes.probe_calibration(made, RANGE_RULES), capsys).count("Exchange hash") == plan(made, capsys).count("Exchange hash") + 2
+
+
 def test_lineage_names_every_origin(spark):
     # Made-up PH: invalid first, then missing (filled from the next message), valid, invalid; humidity ends early.
     tables = make_tables(spark, [(7, "Dev")], [(1, PH), (2, HUM)], [(k, 7, t(1, k)) for k in range(1, 5)],
