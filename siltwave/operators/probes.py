@@ -24,21 +24,27 @@ def fault_episodes(cells: DataFrame, rules) -> DataFrame:
     comes next after them, so a run is a group keyed by its recovery time.
     That time is searched inside the hour first and then among the first
     in-range times of later hours, so no task has to hold a whole series.
+    The runs of an hour are summed up before that, so cells are read once.
     """
     ruled = _masked(cells.where(F.col("sensordescription").isin([name for name, _, _ in rules])), rules)
     ruled = ruled.withColumn("_ok", F.when(F.col("_valid").isNotNull(), F.col("devicetimestamp")))
     hour = [*SERIES, "hourly_interval"]
     # Backwards in time, as a frame that looks ahead costs the square of its rows.
     later_hours = Window.partitionBy(*SERIES).orderBy(F.desc("hourly_interval")).rowsBetween(Window.unboundedPreceding, -1)
-    next_hours = (ruled.groupBy(*hour).agg(F.min("_ok").alias("_first"))
-                       .select(*hour, F.min("_first").over(later_hours).alias("_later")))
     rest_of_hour = Window.partitionBy(*hour).orderBy(F.desc("devicetimestamp"))
-    faults = (ruled.withColumn("_next", F.last("_ok", ignorenulls=True).over(rest_of_hour))
-                   .where(F.col("_valid").isNull()).join(next_hours, hour)
-                   .withColumn("recovered", F.coalesce("_next", "_later")))
-    return (faults.groupBy("devicename", *SERIES, "recovered")
-                  .agg(F.min("devicetimestamp").alias("started"), F.max("devicetimestamp").alias("ended"),
-                       F.count("*").alias("readings"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
+    fault = F.col("_valid").isNull()
+    runs = (ruled.withColumn("_next", F.when(fault, F.last("_ok", ignorenulls=True).over(rest_of_hour)))
+                 .groupBy("devicename", *hour, fault.alias("_fault"), "_next")
+                 .agg(F.min("devicetimestamp").alias("started"), F.max("devicetimestamp").alias("ended"),
+                      F.count("*").alias("readings"), F.min("value").alias("lowest"), F.max("value").alias("highest")))
+    run = F.struct("devicename", "_next", "started", "ended", "readings", "lowest", "highest")
+    hours = (runs.groupBy(*hour)
+                 .agg(F.min(F.when(~F.col("_fault"), F.col("started"))).alias("_first"), F.collect_list(F.when(F.col("_fault"), run)).alias("_runs"))
+                 .withColumn("_later", F.min("_first").over(later_hours)))
+    return (hours.select(*SERIES, "_later", F.inline("_runs"))
+                  .groupBy("devicename", *SERIES, F.coalesce("_next", "_later").alias("recovered"))
+                  .agg(F.min("started").alias("started"), F.max("ended").alias("ended"),
+                       F.sum("readings").alias("readings"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
                   .select("devicename", *SERIES, "started", "ended", "recovered", "readings", "lowest", "highest"))
 
 

@@ -43,6 +43,11 @@ def plan(df, capsys):
     return capsys.readouterr().out
 
 
+def test_fault_episodes_read_their_cells_once(spark, capsys):
+    made = cells(make_tables(spark, [(20, "Bed")], [(1, PH)], [(1, 20, t(1, 0))], [(1, 1, 99.0)]))
+    assert plan(probes.fault_episodes(made, RANGE_RULES), capsys).count("Scan ") == plan(made, capsys).count("Scan ")
+
+
 def test_hourly_levels_need_no_shuffle_of_their_own(spark, capsys):
     usable = usable_readings(make_tables(spark, [(20, "Bed")], [(1, PH)], [(1, 20, t(1, 0))], [(1, 1, 9.0)]), EVERY)
     made = pivot_by_hour(usable)
