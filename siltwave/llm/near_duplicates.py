@@ -22,6 +22,7 @@ from siltwave.llm.textbytes import LOWER_CODES, mix, row_groups, shingles, span_
 
 COORDINATES = 32
 BLOCK_SETS = 200
+COLUMNS = 1 << 13  # shingles that sets are compared by at a time
 MISSED = 1e-6  # share of links at the threshold itself that a match threshold may miss
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -89,6 +90,37 @@ def _postings(sets: DataFrame, least: int) -> DataFrame:
     return own.select("set_id", weight.alias("weight"), F.slice("own", F.lit(1), F.size("own") - least + 1)["token"].alias("prefix"))
 
 
+def common_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each of the left sets has in common with each of the right ones, as products of 0-1 matrices."""
+    flat = [np.concatenate(sets) for sets in (left, right)]
+    rows = [np.repeat(np.arange(len(sets)), [len(s) for s in sets]) for sets in (left, right)]
+    both = np.intersect1d(*flat)
+    found = np.zeros((len(left), len(right)), np.int64)
+    if not len(both):
+        return found
+    places = []
+    for side in (0, 1):
+        at = np.minimum(np.searchsorted(both, flat[side]), len(both) - 1)
+        kept = both[at] == flat[side]
+        at, row = at[kept], rows[side][kept]
+        order = np.argsort(at, kind="stable")
+        places.append((at[order], row[order]))
+    for start in range(0, len(both), COLUMNS):
+        parts = []
+        for sets, (at, row) in zip((left, right), places):
+            low, high = np.searchsorted(at, [start, start + COLUMNS])
+            parts.append(np.zeros((len(sets), min(COLUMNS, len(both) - start)), np.float32))
+            parts[-1][row[low:high], at[low:high] - start] = 1
+        found += (parts[0] @ parts[1].T).astype(np.int64)
+    return found
+
+
+def _alike(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    common = common_sizes(left, right)
+    sizes = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])
+    return 100 * common >= percent * (sizes - common)
+
+
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,24 +153,51 @@ def _linked_to_group(askers: DataFrame, groups: DataFrame, percent: int) -> Data
         for batch in batches:
             a, b = [], []
             for asking, members in zip(batch["asking"], batch["members"]):
-                members = [(m["set_id"].as_py(), np.frombuffer(m["shingles"].as_buffer(), np.uint64)) for m in members]
-                every = np.concatenate([m for _, m in members])
-                starts = np.cumsum([0, *(len(m) for _, m in members[:-1])])
-                sizes = np.array([len(m) for _, m in members])
-                for asker in asking:
-                    own = np.frombuffer(asker["shingles"].as_buffer(), np.uint64)
-                    at = np.minimum(np.searchsorted(own, every), len(own) - 1)
-                    common = np.add.reduceat((own[at] == every).astype(np.int64), starts)
-                    alike = np.flatnonzero(100 * common >= percent * (len(own) + sizes - common))
-                    if len(alike):
-                        a.append(asker["set_id"].as_py())
-                        b.append(members[alike[0]][0])
+                ids = [[s["set_id"].as_py() for s in side] for side in (asking, members)]
+                alike = _alike(*([np.frombuffer(s["shingles"].as_buffer(), np.uint64) for s in side] for side in (asking, members)), percent)
+                for row in np.flatnonzero(alike.any(axis=1)):
+                    a.append(ids[0][row])
+                    b.append(ids[1][alike[row].argmax()])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return (_blocks(askers, "component", "asking").join(_blocks(groups, "component", "members"), "component")
             .select("asking", "members").mapInArrow(compared, "a long, b long"))
 
 
+def spanning_links(alike: np.ndarray) -> list[tuple[int, int]]:
+    """As few of the links in a symmetric matrix as connect the same rows."""
+    links, left = [], np.ones(len(alike), bool)
+    for start in range(len(alike)):
+        reached = [start] if left[start] else []
+        left[start] = False
+        while reached:
+            row = reached.pop()
+            new = np.flatnonzero(alike[row] & left)
+            left[new] = False
+            links += [(row, int(n)) for n in new]
+            reached += new.tolist()
+    return links
+
+
+def _linked_among(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect what similarity connects among the sets (set_id, top) with the same ``top``.
+
+    Every two blocks of sets meet in one task, so no pair is ever a row.
+    """
+    blocks = sets.groupBy("top").agg(F.count("*").alias("sets")).where("sets > 1").select("top", F.ceil(F.col("sets") / BLOCK_SETS).alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    met = (sets.join(blocks, "top").select("set_id", "top", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+           .select("set_id", "top", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+    def connected(table: pa.Table) -> pa.Table:
+        ids = table["set_id"].to_numpy()
+        found = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        links = np.array(spanning_links(_alike(found, found, percent)), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
+    return met.join(members, "set_id").groupBy("top", "low", "high").applyInArrow(connected, "a long, b long")
+
+
 def _linkable(members: DataFrame, percent: int) -> DataFrame:
     """(set_id, size, shared) of the sets that could be linked with another, ``shared`` counting shingles that others have too."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,26 +262,17 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     component = connected_components(links).withColumnRenamed("node", "set_id")
     placed = (prefixes.join(_linkable(members, percent), "set_id").join(component, "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id"))
-              .select("set_id", "component", "size", "shared", "signature", "prefix", F.explode("prefix").alias("token")))
+              .select("set_id", "component", F.explode("prefix").alias("token")))
     leading = typical.select("token", F.col("top.set_id").alias("set_id")).join(component, "set_id", "left").select(
-        "token", F.coalesce("component", "set_id").alias("leading"))
-    placed = placed.join(leading, "token").select(*placed.columns, "leading")
-    placed = placed.where("component != leading").checkpoint()
+        "token", F.col("set_id").alias("top"), F.coalesce("component", "set_id").alias("leading"))
+    placed = placed.join(leading, "token").where("component != leading").select("set_id", "top", "leading").distinct().checkpoint()
     whole = members.join(component, "set_id").select("set_id", "shingles", "component")
     askers = placed.select("set_id", F.col("leading").alias("component")).distinct().join(members, "set_id")
     to_leading = _linked_to_group(askers, whole.unionByName(
         members.join(component, "set_id", "left_anti").withColumn("component", F.col("set_id"))), percent)
 
-    # Sets that are apart under the same pair may be linked with each other.
-    other = placed.select("token", *[F.col(c).alias(f"own_{c}") for c in placed.columns[:6]])
-    common = F.least("own_shared", "shared")
-    alike = 100 * common >= percent * (F.col("own_size") + F.col("size") - common)
-    once = F.array_min(F.array_intersect("own_prefix", "prefix")) == F.col("token")  # a pair meets under several tokens
-    across = (other.join(placed, "token")
-              .where((F.col("own_component") != F.col("component")) & (F.col("own_set_id") < F.col("set_id")) & alike
-                     & (_matches("own_signature", "signature") >= least) & once)
-              .select(F.col("own_set_id").alias("a"), F.col("set_id").alias("b")))
-    more = to_leading.unionByName(_linked(across, members, percent))
+    # Sets that are apart from the same typical one may be linked with each other.
+    more = to_leading.unionByName(_linked_among(placed.select("set_id", "top"), members, percent))
 
     # Groups and copies may be large: what is joined with them is written first, so that Spark can split them.
     component = settled(connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id").join(sets.select("set_id", "doc_id"), "set_id"), "components")

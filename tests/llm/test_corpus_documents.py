@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from siltwave.llm import near_duplicates
 from siltwave.llm.components import connected_components
 from siltwave.llm.near_duplicates import near_duplicate_groups
 from siltwave.llm.passages import chain_anchors, cut_passages, shared_passages
@@ -35,6 +36,26 @@ def test_near_duplicates_equal_brute_force(texts):
     assert got == {n + 1: (len(s), c + 1, n == c) for n, (s, c) in enumerate(zip(sets, smallest))}
 
 
+def test_variants_that_stay_apart_are_not_compared_as_rows(texts, monkeypatch):
+    versions, rows = [[words(2 * n + k, 10) for k in (0, 1)] for n in range(20)], []
+    for n in range(400):  # variants of one text, some parts of which have another version
+        draws = random.Random(n)
+        rows.append(" ".join(w for part in versions for w in part[draws.random() < 0.15]))
+    compared, linked = [], near_duplicates._linked
+    monkeypatch.setattr(near_duplicates, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(texts(*rows), 3, 85).collect()}
+    assert sum(compared) <= 10 * len(rows), compared
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in map(str.split, rows)]
+    smallest, changed = list(range(1, len(rows) + 1)), True
+    near = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if 100 * len(x & y) >= 85 * len(x | y)]
+    while changed:
+        changed = False
+        for a, b in near:
+            if smallest[b] < smallest[a]:
+                smallest[a], changed = smallest[b], True
+    assert got == dict(enumerate(smallest, 1)) and len(set(smallest)) > 10
+
+
 def test_components_of_a_chain_and_a_pair(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(20)] + [(40, 30), (30, 40)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(n, 0) for n in range(21)} | {(30, 30), (40, 30)}
