@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siltwave.functions.timefmt import day_bucket, ntz_literal
 from siltwave.operators.readings import range_mask_column
 from siltwave.operators.scan import ordered_scan
-from siltwave.operators.wide import pivot_first
+from siltwave.operators.wide import KEYS, pivot_first
 
 FENCE = 3  # interquartile ranges between a quartile and the end of the suggested range
 TOLERANCE = 1e-9  # relative distance from a bound that still counts as inside
@@ -19,10 +19,22 @@ def _finite(cells: DataFrame) -> DataFrame:
     return cells.where(F.abs("value") < float("inf"))
 
 
-def valid_cells(usable: DataFrame, rules) -> DataFrame:
+def valid_cells(usable: DataFrame, rules, keys=KEYS) -> DataFrame:
     """Finite cells of the pivot, without those of ruled sensors outside their range."""
     valid = range_mask_column(F.col("sensordescription"), F.col("value"), rules)
-    return _finite(pivot_first(usable)).where(valid.isNotNull())
+    return _finite(pivot_first(usable, keys)).where(valid.isNotNull())
+
+
+def daily_levels(usable: DataFrame, rules) -> DataFrame:
+    """Mean of the valid cells of every device, sensor and day.
+
+    Readings are dealt by these three, so that cells and means are found
+    without a further shuffle.
+    """
+    series = ["deviceid", "sensordescription", "day"]
+    dealt = (usable.select("deviceid", "sensordescription", day_bucket("devicetimestamp").alias("day"), "devicetimestamp", "value", "readingid")
+             .repartition(*series))
+    return valid_cells(dealt, rules, ["deviceid", "day", "devicetimestamp"]).groupBy(*series).agg(F.avg("value").alias("level"))
 
 
 def sensor_correlations(usable: DataFrame, rules) -> DataFrame:
@@ -84,10 +96,8 @@ def sensor_forecast(usable: DataFrame, rules, start, days: int = 7) -> DataFrame
     deviations of the same sensor on other devices, but at least its own span.
     """
     earlier = usable.where(F.col("devicetimestamp") < ntz_literal(start))
-    levels = (valid_cells(earlier, rules).groupBy("deviceid", "sensordescription", day_bucket("devicetimestamp").alias("day"))
-              .agg(F.avg("value").alias("level")))
     # A series holds one level a day.
-    series = (levels.groupBy("deviceid", "sensordescription")
+    series = (daily_levels(earlier, rules).groupBy("deviceid", "sensordescription")
               .agg(F.array_sort(F.collect_list("level")).alias("levels"), F.median("level").alias("forecast"))
               .withColumn("n", F.size("levels")).withColumn("long", F.floor((F.col("n") + 1) * TAIL) >= 1))
     deviation = F.explode(F.transform("levels", lambda level: level - F.col("forecast"))).alias("deviation")

@@ -62,3 +62,11 @@ def test_forecast_against_the_days_that_followed(spark, data_dir):
     by_sensor = errors.groupby("sensordescription").agg(own=("own", "mean"), plain=("plain", "mean"), rows=("own", "size"))
     common = by_sensor[by_sensor.rows >= 60]
     assert len(common) and (common.own <= 1.1 * common.plain).all()
+
+
+def test_levels_need_no_shuffle_after_the_cells(spark, capsys):
+    levels = statistics.daily_levels(readings(spark, [(1.0, 10.0, 5.0), (3.0, None, 99.0)]), RANGE_RULES)
+    levels.explain()
+    after_dealing = capsys.readouterr().out.split("REPARTITION_BY_COL")[0]
+    assert after_dealing.count("Exchange") == 1
+    assert {(r.sensordescription, r.level) for r in levels.collect()} == {(PH, 2.0), (HUM, 10.0), (TEMP, 5.0)}
